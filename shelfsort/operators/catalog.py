@@ -10,15 +10,30 @@ from shelfsort.functions.text import is_blank
 LATE_AFTER_SECONDS = 3 * 24 * 3600
 
 
+TIE_BREAK = ("category", "title", "sku", "manufacturer", "price", "features", "description")
+
+
 def latest_per_key(df: DataFrame, key: str = "product_id",
-                   order: tuple[str, ...] = ("received_at", "listed_at")) -> DataFrame:
+                   order: tuple[str, ...] = ("received_at", "listed_at"),
+                   tie_break: tuple[str, ...] = TIE_BREAK) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple; exact repeats are one row.
 
-    ``max_by`` aggregates partially on the map side, so a key with very many versions
-    (a hot product) is reduced before the shuffle instead of landing whole on one task.
+    Rows that tie on ``order`` but differ are resolved deterministically: a non-null
+    category first, then the greatest values of ``tie_break`` and of the sorted attribute
+    entries (nulls lowest), so the
+    choice does not depend on row order. ``max_by`` aggregates partially on the map
+    side, so a key with very many versions (a hot product) is reduced before the
+    shuffle instead of landing whole on one task.
     """
     cols = [c for c in df.columns if c != key]
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order]))
+    ties = [c for c in tie_break if c in df.columns]
+    rank = [F.col(c) for c in order]
+    if "category" in ties:
+        rank.append(F.col("category").isNotNull())
+    rank += [F.col(c) for c in ties]
+    if "details" in df.columns:
+        rank.append(F.array_sort(F.map_entries(F.col("details"))))
+    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*rank))
     return df.groupBy(key).agg(best.alias("__row")).select(key, *[F.col(f"__row.{c}") for c in cols])
 
 

@@ -168,7 +168,7 @@ def current_products(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 CURRENT_PRODUCTS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY received_at DESC, listed_at DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY received_at DESC, listed_at DESC, (category IS NOT NULL) DESC, category DESC NULLS LAST, title DESC NULLS LAST, sku DESC NULLS LAST, manufacturer DESC NULLS LAST, price DESC NULLS LAST, features DESC NULLS LAST, description DESC NULLS LAST, list_sort(map_entries(details)) DESC NULLS LAST) AS rn
   FROM product_feed) WHERE rn = 1
 """
 
