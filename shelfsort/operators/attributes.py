@@ -80,13 +80,23 @@ def present_names(col: str = "details") -> Column:
 
 def attribute_vocabulary(df: DataFrame, col: str = "details") -> list[str]:
     """Sorted distinct normalized names over all rows (sized by the schema, not by rows)."""
-    rows = (df.select(F.explode(F.map_keys(F.col(col))).alias("k")).distinct()
-            .select(normalize_name("k").alias("n")).distinct().collect())
+    rows = df.select(F.explode(F.map_keys(F.col(col))).alias("k")).select(
+        normalize_name("k").alias("n")).distinct().collect()
     return sorted((r["n"] for r in rows), key=lambda s: s.encode("utf-8"))
 
 
-def presence_vector(vocabulary: list[str], col: str = "details") -> Column:
-    """array<int> of 0/1 flags over ``vocabulary`` for the row's merged attributes."""
-    have = present_names(col)
-    vocab = F.array(*[F.lit(v) for v in vocabulary]) if vocabulary else F.array().cast("array<string>")
-    return F.transform(vocab, lambda n: F.array_contains(have, n).cast("int"))
+def with_presence(df: DataFrame, vocabulary: list[str], out_col: str, col: str = "details",
+                  dtype: str = "int") -> DataFrame:
+    """Adds ``out_col``: 0/1 flags over ``vocabulary`` for the row's merged attributes.
+
+    The row's present names are computed once, then mapped to vocabulary positions by
+    Spark ML's ``CountVectorizerModel`` (a JVM hash lookup per name, binary counts).
+    """
+    from pyspark.ml.feature import CountVectorizerModel
+    from pyspark.ml.functions import vector_to_array
+    if not vocabulary:
+        return df.withColumn(out_col, F.array().cast(f"array<{dtype}>"))
+    x = df.withColumn("__names", present_names(col))
+    cv = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="__names", outputCol="__flags", binary=True)
+    return (cv.transform(x).withColumn(out_col, vector_to_array("__flags").cast(f"array<{dtype}>"))
+            .drop("__names", "__flags"))

@@ -161,7 +161,7 @@ class FeatureModel:
             df.select(*text_inputs(df)), [f for f, _ in TEXT_FIELDS])
         scaler = PriceScaler.fit(df)
         vocab = attr.attribute_vocabulary(df)
-        pres = df.select(attr.presence_vector(vocab).cast("array<double>").alias("p"))
+        pres = attr.with_presence(df.select("details"), vocab, "p", dtype="double")
         state: dict = {"k": k, "price": scaler.to_dict(), "vocab": vocab, "encoder": encoder.to_dict()}
         if vocab:
             xtx, sums, n = linalg.gram(pres, "p", len(vocab))[""]
@@ -188,9 +188,8 @@ class FeatureModel:
         k = self.k
         scaler = PriceScaler.from_dict(s["price"])
         encoder = encoder_from_dict(s["encoder"])
-        x = df.select(*keep, scaler.column("price").alias("__price"),
-                      attr.presence_vector(s["vocab"]).cast("array<double>").alias("__pres"),
-                      *text_inputs(df))
+        x = df.select(*keep, "details", scaler.column("price").alias("__price"), *text_inputs(df))
+        x = attr.with_presence(x, s["vocab"], "__pres", dtype="double").drop("details")
         if s["vocab"]:
             details = linalg.project("__pres", np.asarray(s["pca_proj"]), np.asarray(s["pca_mean"]), k)
         else:

@@ -25,11 +25,17 @@ def _stack(values, width: int) -> np.ndarray:
     return np.vstack(rows)
 
 
-def gram(df: DataFrame, col: str, width: int, group: str | None = None) -> dict:
-    """{group: (X'X, column sums, row count)} over the non-null arrays in ``col``."""
+def gram(df: DataFrame, col: str, width: int, group: str | None = None, block_rows: int = 128) -> dict:
+    """{group: (X'X, column sums, row count)} over the non-null arrays in ``col``.
+
+    Each partition emits its partial X'X cut into blocks of ``block_rows`` matrix rows;
+    Spark groups the partials by (group, block) and sums each block in one Arrow batch,
+    so the driver receives width x width numbers per group whatever the row count.
+    """
     ship_package(df.sparkSession)
     gcol = F.col(group).cast("string") if group else F.lit("")
     src = df.select(gcol.alias("g"), F.col(col).alias("x")).where(F.col("x").isNotNull())
+    nblocks = max(1, -(-width // block_rows))
 
     def partial(batches):
         acc: dict = {}
@@ -41,24 +47,30 @@ def gram(df: DataFrame, col: str, width: int, group: str | None = None) -> dict:
                 a[1] += x.sum(0)
                 a[2] += x.shape[0]
         for g, (m, s, n) in acc.items():
-            yield pd.DataFrame({"g": [g] * (width + 1), "i": np.arange(width + 1, dtype=np.int32),
-                                "row": [r for r in m] + [s], "n": [n] * (width + 1)})
-
-    schema = "g string, i int, row array<double>, n long"
-    # Each (group, row index) has one partial row per partition; sum them element-wise in
-    # the JVM (the list per key is bounded by the partition count).
-    summed = F.aggregate(F.collect_list("row"), F.array_repeat(F.lit(0.0), width),
-                         lambda acc, r: F.zip_with(acc, r, lambda a, b: a + b))
-    rows = (src.mapInPandas(partial, schema).groupBy("g", "i")
-            .agg(summed.alias("row"), F.sum("n").alias("n")).collect())
+            blocks = [m[b * block_rows:(b + 1) * block_rows].tobytes() for b in range(nblocks)]
+            yield pd.DataFrame({"g": [g] * (nblocks + 1), "b": np.arange(nblocks + 1, dtype=np.int32),
+                                "m": blocks + [s.tobytes()], "n": [n] * (nblocks + 1)})
+
+    def total(pdf):
+        acc = None
+        for blob in pdf["m"]:
+            v = np.frombuffer(blob, np.float64)
+            acc = v.copy() if acc is None else acc + v
+        return pd.DataFrame({"g": [pdf["g"].iloc[0]], "b": [int(pdf["b"].iloc[0])], "m": [acc.tobytes()],
+                             "n": [int(pdf["n"].sum())]})
+
+    schema = "g string, b int, m binary, n long"
+    rows = (src.mapInPandas(partial, schema).groupBy("g", "b").applyInPandas(total, schema).collect())
     out: dict = {}
     for r in rows:
         m, s, n = out.setdefault(r["g"], [np.zeros((width, width)), np.zeros(width), 0])
-        if r["i"] == width:
-            out[r["g"]][1] = np.asarray(r["row"])
+        v = np.frombuffer(r["m"], np.float64)
+        if r["b"] == nblocks:
+            out[r["g"]][1] = v.copy()
             out[r["g"]][2] = r["n"]
         else:
-            m[r["i"]] = np.asarray(r["row"])
+            lo = r["b"] * block_rows
+            m[lo:lo + v.size // width] = v.reshape(-1, width)
     return {g: (m, s, n) for g, (m, s, n) in out.items()}
 
 

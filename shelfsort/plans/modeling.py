@@ -255,8 +255,8 @@ def attribute_sparse_pca(spark: SparkSession, tables_dir: str, k: int = 50, alph
     from shelfsort.operators import attributes as attr
     feed = read_table(spark, tables_dir, "product_feed")
     vocab = attr.attribute_vocabulary(feed)
-    pres = feed.select("product_id", "received_at",
-                       attr.presence_vector(vocab).cast("array<double>").alias("p"))
+    pres = attr.with_presence(feed.select("product_id", "received_at", "details"), vocab, "p",
+                              dtype="double").drop("details")
     if not vocab:
         return pres.select("product_id", "received_at",
                            F.array_repeat(F.lit(0.0).cast("float"), k).alias("components"))
@@ -310,9 +310,9 @@ def feature_table_assembly(spark: SparkSession, tables_dir: str, k: int = 50) ->
     feed = read_table(spark, tables_dir, "product_feed")
     scaler = PriceScaler.fit(feed)
     vocab = attr.attribute_vocabulary(feed)
-    pres = attr.presence_vector(vocab).cast("array<double>")
-    base = feed.select("product_id", "received_at", "category", scaler.column("price").alias("__price"),
-                       pres.alias("__p"))
+    base = attr.with_presence(
+        feed.select("product_id", "received_at", "category", "details", scaler.column("price").alias("__price")),
+        vocab, "__p", dtype="double").drop("details")
     if vocab:
         xtx, sums, n = linalg.gram(base, "__p", len(vocab))[""]
         proj = linalg.ridge_projection(linalg.sparse_pca_components(xtx, sums, n, k))

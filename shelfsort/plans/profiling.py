@@ -139,7 +139,7 @@ FROM entries GROUP BY rid, product_id, received_at, 3
 def presence_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = feed(spark, tables_dir)
     vocab = attr.attribute_vocabulary(df)
-    return df.select("product_id", "received_at", attr.presence_vector(vocab).alias("present"))
+    return attr.with_presence(df.select("product_id", "received_at", "details"), vocab, "present").drop("details")
 
 
 # --- dirty keys and duplicates -----------------------------------------------------------------

@@ -13,7 +13,7 @@ def test_presence_flags(spark):
     df = spark.createDataFrame([({"a": "", "b": None},), (None,), ({},)], "details map<string,string>")
     vocab = attr.attribute_vocabulary(df)
     assert vocab == ["a", "b"]
-    got = [r[0] for r in df.select(attr.presence_vector(vocab)).collect()]
+    got = [r["p"] for r in attr.with_presence(df, vocab, "p").collect()]
     assert got == [[1, 0], [0, 0], [0, 0]]
 
 
