@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsort.functions.text import is_blank
+from shelfsort.session import bounded_broadcast
 
 LATE_AFTER_SECONDS = 3 * 24 * 3600
 
@@ -59,7 +60,7 @@ def with_reasons(df: DataFrame, labels: DataFrame) -> DataFrame:
     Rules: 'bad_price' (price present and <= 0), 'missing_title' (empty or only white
     space), 'unknown_category' (null or not exactly a dictionary name).
     """
-    names = F.broadcast(known_names(labels))
+    names = bounded_broadcast(known_names(labels))
     joined = df.join(names, df["category"] == names["__name"], "left")
     reasons = F.array_compact(F.array(
         F.when(F.col("price").isNotNull() & (F.col("price") <= 0), F.lit("bad_price")),
@@ -81,22 +82,32 @@ def comparable_row(df: DataFrame) -> list[Column]:
     return out
 
 
+def row_fingerprint(df: DataFrame) -> Column:
+    """128-bit MD5 plus 64-bit xxHash of a canonical JSON form of the whole row.
+
+    Grouping identical rows on this fingerprint shuffles 24 bytes per row instead of the
+    row's text; a collision (about 2^-100 for a trillion rows) is the only way two
+    different rows could be taken as one.
+    """
+    j = F.to_json(F.struct(*comparable_row(df)))
+    return F.struct(F.md5(j.cast("binary")).alias("m"), F.xxhash64(j).alias("x"))
+
+
 def daily_quality(df: DataFrame, labels: DataFrame) -> DataFrame:
     """Per UTC arrival day: rows, invalid rows, late rows and exact repeats.
 
-    Repeats are counted by grouping identical rows first (partial aggregation keeps a
-    much-repeated row cheap), then summing per day.
+    Repeats are counted by grouping identical rows first, on a row fingerprint (partial
+    aggregation keeps a much-repeated row cheap), then summing per day.
     """
     checked = with_reasons(df, labels)
     flags = checked.select(
-        *comparable_row(df),
+        utc_day("received_at").alias("day"), row_fingerprint(df).alias("__fp"),
         (~F.col("is_valid")).cast("int").alias("__invalid"),
         is_late().cast("int").alias("__late"))
-    keys = [c for c in df.columns]
-    per_row = (flags.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"),
-                                        F.first("__invalid").alias("inv"),
-                                        F.first("__late").alias("late")))
-    return (per_row.groupBy(utc_day("received_at").alias("day"))
+    per_row = (flags.groupBy("day", "__fp").agg(F.count(F.lit(1)).alias("c"),
+                                               F.first("__invalid").alias("inv"),
+                                               F.first("__late").alias("late")))
+    return (per_row.groupBy("day")
             .agg(F.sum("c").cast("bigint").alias("rows"),
                  F.sum(F.col("c") * F.col("inv")).cast("bigint").alias("invalid"),
                  F.sum(F.col("c") * F.col("late")).cast("bigint").alias("late"),
@@ -107,5 +118,5 @@ def daily_quality(df: DataFrame, labels: DataFrame) -> DataFrame:
 def labelled_population(feed: DataFrame, labels: DataFrame) -> DataFrame:
     """Current row per product whose category exactly names a class, with its class_id."""
     current = latest_per_key(feed)
-    lab = F.broadcast(labels.select("class_id", F.col("class_name").alias("category")))
+    lab = bounded_broadcast(labels.select("class_id", F.col("class_name").alias("category")))
     return current.join(lab, "category", "inner")

@@ -15,11 +15,23 @@ from pyspark.sql import types as T
 
 
 def _comparable(field: T.StructField) -> Column:
-    """A column whose equality is the value equality of the field (maps by entry set)."""
+    """A column whose equality is the value equality of the field (maps by entry set).
+
+    Text, list and map values are replaced by a 192-bit fingerprint (MD5 and xxHash64 of
+    their canonical text), so a distinct count shuffles a fixed 24 bytes per value, not
+    the value itself. Null stays distinguishable from every value.
+    """
     c = F.col(field.name)
-    if isinstance(field.dataType, T.MapType):
-        return F.array_sort(F.map_entries(c))
-    return c
+    dt = field.dataType
+    if isinstance(dt, T.MapType):
+        text = F.to_json(F.array_sort(F.map_entries(c)))
+    elif isinstance(dt, T.ArrayType):
+        text = F.to_json(c)
+    elif isinstance(dt, T.StringType):
+        text = c
+    else:
+        return c
+    return F.when(c.isNotNull(), F.struct(F.md5(text.cast("binary")).alias("m"), F.xxhash64(text).alias("x")))
 
 
 def null_profile(df: DataFrame) -> DataFrame:

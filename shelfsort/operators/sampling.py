@@ -17,6 +17,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfsort.session import bounded_broadcast
+
 HASH_PREFIX = 3  # 4096 buckets per class
 
 
@@ -56,7 +58,8 @@ def rank_within_class(df: DataFrame, label: str, key: str, seed: int, salt: str)
     w = Window.partitionBy(label).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = bucket_counts.select(label, "__b", F.coalesce(F.sum("__bc").over(w), F.lit(0)).alias("__off"))
     inner = Window.partitionBy(label, "__b").orderBy("__h", key)
-    ranked = x.join(offsets, [label, "__b"], "inner")
+    # classes x 4096 rows at most: checked, then broadcast.
+    ranked = x.join(bounded_broadcast(offsets), [label, "__b"], "inner")
     return ranked.withColumn("__rank", F.col("__off") + F.row_number().over(inner)).drop("__off", "__b")
 
 
@@ -69,7 +72,7 @@ def stratified_draw(df: DataFrame, label: str, key: str, m: int, seed: int, salt
     """Adds boolean ``__drawn``: exactly the per-class quotas of an m-row draw."""
     counts = counts if counts is not None else class_counts(df, label)
     q = quotas(counts, m)
-    qt = F.broadcast(quota_table(df.sparkSession, q, label))  # one row per class
+    qt = bounded_broadcast(quota_table(df.sparkSession, q, label))  # one row per class
     ranked = rank_within_class(df, label, key, seed, salt)
     return (ranked.join(qt, label, "left")
             .withColumn("__drawn", F.col("__rank") <= F.coalesce(F.col("__quota"), F.lit(0)))

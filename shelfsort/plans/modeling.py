@@ -21,7 +21,7 @@ from shelfsort.operators import boost, catalog, sampling
 from shelfsort.operators import features as feat
 from shelfsort.operators import linalg
 from shelfsort.operators.shap import shap_values
-from shelfsort.session import list_dir, path_exists, read_text, work_path, write_text
+from shelfsort.session import bounded_broadcast, path_exists, read_text, work_path, write_text
 from shelfsort.sources import labels as labelio
 from shelfsort.sources import runs as runlog
 from shelfsort.sources.tables import read_table, write_csv, write_table
@@ -52,7 +52,10 @@ def split_population(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_partitions(spark: SparkSession, rows: int, rows_per_partition: int = 5000) -> int:
-    return max(1, min(4 * spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_partition)))
+    """Partitions for boosting: every partition sends one histogram per open node per
+    level, so there are at most as many as task slots (histogram all-reduce volume grows
+    with partitions, not rows), and fewer for small inputs."""
+    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_partition)))
 
 
 def num_classes(labels: DataFrame) -> int:
@@ -181,7 +184,7 @@ def score_records(spark: SparkSession, records: DataFrame, bundle: Bundle) -> Da
     """product_id, category (name of y_pred or null), y_pred, proba for every record."""
     x = bundle.features.transform(records, ["product_id"])
     scored = boost.predict(x, bundle.booster, keep=["product_id"])
-    names = F.broadcast(bundle.labels.select(F.col("class_id").alias("y_pred"),
+    names = bounded_broadcast(bundle.labels.select(F.col("class_id").alias("y_pred"),
                                              F.col("class_name").alias("category")))  # one row per class
     return (scored.join(names, "y_pred", "left")
             .select("product_id", "category", "y_pred", "proba"))

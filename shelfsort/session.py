@@ -116,3 +116,15 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, root))
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Broadcast hint for a side whose row count is checked against ``max_rows`` first.
+
+    Dictionary-sized tables (classes, quotas, bucket offsets) pass the check; anything
+    larger is left to the planner (shuffle join, or adaptive broadcast by size).
+    """
+    from pyspark.sql import functions as F
+
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
