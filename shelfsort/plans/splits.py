@@ -17,8 +17,16 @@ SEED = 42
 
 
 def population(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.labelled_population(read_table(spark, tables_dir, "product_feed"),
-                                       read_table(spark, tables_dir, "category_labels"))
+    """(product_id, category, class_id) of the current labelled products.
+
+    Only the key, the two time stamps and the category are read: the latest version's
+    category does not depend on the other columns, since ties prefer a non-null and then
+    the greatest category before looking at anything else.
+    """
+    feed = read_table(spark, tables_dir, "product_feed").select("product_id", "category", "received_at",
+                                                                 "listed_at")
+    return catalog.labelled_population(feed, read_table(spark, tables_dir, "category_labels")).select(
+        "product_id", "category", "class_id")
 
 
 def stratified_holdout_split(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
