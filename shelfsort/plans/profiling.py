@@ -483,3 +483,82 @@ SELECT d.day, d.rows::BIGINT AS rows, d.invalid::BIGINT AS invalid, d.late::BIGI
        (d.rows - u.distinct_rows)::BIGINT AS repeats
 FROM d JOIN u USING (day) ORDER BY day
 """
+
+
+# --- additional profiles ----------------------------------------------------------------------
+
+def attribute_value_profile(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
+    """Most frequent values of each merged attribute name: records per value, top ``top``.
+
+    Shows units and formats worth parsing (weights, dimensions) before featurizing. The
+    value counts are one aggregation; the ranking window runs over those counts.
+    """
+    from pyspark.sql import Window
+    counts = (attr.flatten_details(feed(spark, tables_dir)).where(F.col("value").isNotNull())
+              .groupBy("attribute", "value").agg(F.count(F.lit(1)).cast("bigint").alias("records")))
+    w = Window.partitionBy("attribute").orderBy(F.desc("records"), "value")
+    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+            .orderBy("attribute", "rank"))
+
+
+ATTRIBUTE_VALUE_PROFILE_SQL = f"""
+WITH rows_ AS (SELECT row_number() OVER () AS rid, details FROM product_feed),
+entries AS (SELECT rid, e.key AS k, e.value AS v FROM (SELECT rid, unnest(map_entries(details)) AS e FROM rows_)),
+merged AS (SELECT rid, {_NORM.format(k='k')} AS attribute, arg_min(v, encode(k)) FILTER (WHERE v IS NOT NULL) AS value
+           FROM entries GROUP BY rid, 2),
+counts AS (SELECT attribute, value, count(*)::BIGINT AS records FROM merged WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM (SELECT *, (row_number() OVER (PARTITION BY attribute ORDER BY records DESC, encode(value)))::INT AS rank
+               FROM counts) WHERE rank <= 5
+"""
+
+
+def text_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored category: title length, bullet and description sizes and empty shares.
+
+    Sizes encoder truncation and finds junk text; lengths are in characters of the raw
+    values, lists count their items (null lists count as no items).
+    """
+    df = feed(spark, tables_dir)
+    total = F.count(F.lit(1))
+    return (df.groupBy("category")
+            .agg(total.cast("bigint").alias("records"),
+                 F.avg(F.length("title")).alias("mean_title_chars"),
+                 F.max(F.length("title")).cast("bigint").alias("max_title_chars"),
+                 F.avg(F.coalesce(F.size("features"), F.lit(0))).alias("mean_bullets"),
+                 F.avg(F.coalesce(F.length(join_text("description")), F.lit(0))).alias("mean_description_chars"),
+                 (F.lit(100.0) * F.count_if(F.coalesce(F.size("description"), F.lit(0)) == 0) / total)
+                 .alias("empty_description_percentage"))
+            .orderBy(F.desc("records"), F.asc_nulls_last("category")))
+
+
+TEXT_LENGTH_PROFILE_SQL = """
+SELECT category, count(*)::BIGINT AS records, avg(length(title)) AS mean_title_chars,
+       max(length(title))::BIGINT AS max_title_chars, avg(coalesce(len(features), 0)) AS mean_bullets,
+       avg(coalesce(length(array_to_string(description, ' ')), 0)) AS mean_description_chars,
+       100.0 * count(*) FILTER (WHERE coalesce(len(description), 0) = 0) / count(*) AS empty_description_percentage
+FROM product_feed GROUP BY category ORDER BY records DESC, category NULLS LAST
+"""
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per manufacturer as stored: rows, rows arriving more than three days after listing,
+    their share and the longest delay in hours; sellers that feed the stream late first."""
+    df = feed(spark, tables_dir)
+    delay_h = (F.unix_micros("received_at") - F.unix_micros("listed_at")) / F.lit(3_600_000_000.0)
+    return (df.groupBy("manufacturer")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
+                 F.count_if(catalog.is_late()).cast("bigint").alias("late_rows"),
+                 F.max(delay_h).alias("max_delay_hours"))
+            .withColumn("late_percentage", F.lit(100.0) * F.col("late_rows") / F.col("rows"))
+            .select("manufacturer", "rows", "late_rows", "late_percentage", "max_delay_hours")
+            .orderBy(F.desc("late_rows"), F.desc("rows"), F.asc_nulls_last("manufacturer")))
+
+
+LATE_ARRIVAL_PROFILE_SQL = """
+SELECT manufacturer, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(listed_at) > 259200000000)::BIGINT AS late_rows,
+       100.0 * count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(listed_at) > 259200000000) / count(*)
+         AS late_percentage,
+       max((epoch_us(received_at) - epoch_us(listed_at)) / 3600000000.0) AS max_delay_hours
+FROM product_feed GROUP BY manufacturer
+"""

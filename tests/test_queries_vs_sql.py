@@ -66,6 +66,9 @@ CASES = {
     "shap_sample": (splits.shap_sample, splits.SHAP_SAMPLE_SQL),
     "stream_upsert_catalog": (streams.stream_upsert_catalog, streams.STREAM_UPSERT_CATALOG_SQL),
     "stream_category_arrivals": (streams.stream_category_arrivals, streams.STREAM_CATEGORY_ARRIVALS_SQL),
+    "attribute_value_profile": (profiling.attribute_value_profile, profiling.ATTRIBUTE_VALUE_PROFILE_SQL),
+    "text_length_profile": (profiling.text_length_profile, profiling.TEXT_LENGTH_PROFILE_SQL),
+    "late_arrival_profile": (profiling.late_arrival_profile, profiling.LATE_ARRIVAL_PROFILE_SQL),
 }
 
 
