@@ -270,3 +270,31 @@ def evaluate_and_explain(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 EVALUATE_AND_EXPLAIN_SQL = OVERALL_METRICS_SQL
+
+
+def calibration_report(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability of held-out probabilities: per confidence bin, rows, mean confidence
+    (largest probability) and accuracy of the predicted class. All bins are returned;
+    an empty bin has 0 rows and null figures. One aggregation over at most ``bins`` groups."""
+    s = scored(spark, tables_dir)
+    conf = F.array_max("proba")
+    b = F.least(F.floor(conf * F.lit(bins)).cast("int") + 1, F.lit(bins))
+    agg = (s.select(b.alias("bin"), conf.alias("c"), (F.col("y_pred") == F.col("y_test")).cast("double").alias("ok"))
+           .groupBy("bin").agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg("c").alias("mean_confidence"),
+                                F.avg("ok").alias("accuracy")))
+    grid = spark.createDataFrame([(i, (i - 1) / bins, i / bins) for i in range(1, bins + 1)],
+                                 "bin int, lower double, upper double")
+    return (grid.join(agg, "bin", "left")
+            .select("bin", "lower", "upper", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+                    "mean_confidence", "accuracy")
+            .orderBy("bin"))
+
+
+CALIBRATION_REPORT_SQL = f"""
+WITH s AS (SELECT list_max(proba) AS c, ({_PRED} = y_test)::INT::DOUBLE AS ok FROM holdout_scores),
+b AS (SELECT least(floor(c * 10)::INT + 1, 10) AS bin, count(*)::BIGINT AS rows, avg(c) AS mean_confidence,
+             avg(ok) AS accuracy FROM s GROUP BY 1)
+SELECT g.i::INT AS bin, (g.i - 1) / 10.0 AS lower, g.i / 10.0 AS upper, coalesce(b.rows, 0)::BIGINT AS rows,
+       b.mean_confidence, b.accuracy
+FROM range(1, 11) g(i) LEFT JOIN b ON b.bin = g.i ORDER BY bin
+"""

@@ -69,6 +69,7 @@ CASES = {
     "attribute_value_profile": (profiling.attribute_value_profile, profiling.ATTRIBUTE_VALUE_PROFILE_SQL),
     "text_length_profile": (profiling.text_length_profile, profiling.TEXT_LENGTH_PROFILE_SQL),
     "late_arrival_profile": (profiling.late_arrival_profile, profiling.LATE_ARRIVAL_PROFILE_SQL),
+    "calibration_report": (evaluation.calibration_report, evaluation.CALIBRATION_REPORT_SQL),
 }
 
 
