@@ -8,6 +8,8 @@ gives the same results, and no rerun duplicates rows.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +20,29 @@ from shelfsort.operators import metrics as met
 from shelfsort.operators.shap import shap_values
 from shelfsort.plans import modeling
 from shelfsort.session import path_exists, read_text, work_path, write_text
-from shelfsort.sources import labels as labelio
 from shelfsort.sources import runs as runlog
 from shelfsort.sources.tables import (FEED_SCHEMA, SCORING_SCHEMA, read_records, table_path, write_table)
 
 STAGES = ["ingest", "features", "train", "evaluate", "apply"]
 
 
+def _stamp(spark: SparkSession, work: str, stage: str) -> int | None:
+    path = f"{work}/{stage}/_STAGE_DONE"
+    return int(read_text(spark, path).strip()) if path_exists(spark, path) else None
+
+
 def _done(spark: SparkSession, work: str, stage: str) -> bool:
-    return path_exists(spark, f"{work}/{stage}/_STAGE_DONE")
+    """Finished, and not older than the stage before it (a rerun upstream invalidates it)."""
+    mine = _stamp(spark, work, stage)
+    i = STAGES.index(stage)
+    if mine is None:
+        return False
+    before = _stamp(spark, work, STAGES[i - 1]) if i > 0 else None
+    return before is None or mine >= before
 
 
 def _mark(spark: SparkSession, work: str, stage: str) -> None:
-    write_text(spark, f"{work}/{stage}/_STAGE_DONE", stage)
+    write_text(spark, f"{work}/{stage}/_STAGE_DONE", str(time.time_ns()))
 
 
 def ingest_stage(spark: SparkSession, work: str, labelled: str, unlabelled: str, labels: str,
@@ -114,9 +126,9 @@ def apply_stage(spark: SparkSession, work: str) -> None:
 
 
 def run(spark: SparkSession, work: str, labelled: str, unlabelled: str, labels: str,
-        stages: list[str] | None = None, resume: bool = True, fmt: str = "parquet") -> DataFrame:
+        stages: list[str] | None = None, resume: bool = True, fmt: str = "parquet") -> DataFrame | None:
     """Run the chosen stages (all by default) in order; with ``resume``, finished stages
-    are skipped. Returns the scored rows of the apply stage."""
+    are skipped. Returns the scored rows once the apply stage has run, else None."""
     todo = stages or STAGES
     for stage in STAGES:
         if stage not in todo or (resume and stages is None and _done(spark, work, stage)):
@@ -131,6 +143,8 @@ def run(spark: SparkSession, work: str, labelled: str, unlabelled: str, labels:
             evaluate_stage(spark, work)
         elif stage == "apply":
             apply_stage(spark, work)
+    if not _done(spark, work, "apply"):
+        return None
     return spark.read.parquet(f"{work}/apply/parquet")
 
 
@@ -140,7 +154,3 @@ def classify_catalog_end_to_end(spark: SparkSession, tables_dir: str, work: str
     return run(spark, work, table_path(tables_dir, "product_feed"), table_path(tables_dir, "scoring_feed"),
                table_path(tables_dir, "category_labels"))
 
-
-def saved_dictionary(spark: SparkSession, work: str) -> DataFrame:
-    bundle_dir = runlog.latest_run_row(spark.read.parquet(modeling.runs_path(f"{work}/train/models")))
-    return labelio.load_labels(spark, f"{work}/train/models/{bundle_dir['model_file'][:-4]}/labels.json")
