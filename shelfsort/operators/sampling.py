@@ -95,7 +95,7 @@ def train_val_test(df: DataFrame, label: str, key: str, test_size: float = 0.2,
                    val_size: float = 0.25, seed: int = 42) -> DataFrame:
     """Adds ``split`` in ('train', 'validation', 'test'): the test draw of
     :func:`holdout_split`, then ceil(val_size * r) validation rows from the r others."""
-    first = holdout_split(df, label, key, test_size, seed).persist()
+    first = holdout_split(df, label, key, test_size, seed)
     rest = first.where(F.col("split") == "train").drop("split")
     counts = class_counts(rest, label)
     r = sum(counts.values())
