@@ -135,50 +135,53 @@ def _whole():
     return Window.partitionBy()
 
 
-def exact_quantiles(df: DataFrame, col: str, qs: list[float], accuracy: int = 10000) -> dict:
+def exact_quantiles(df: DataFrame, col: str, qs: list[float], accuracy: int = 10000,
+                    max_candidates: int = 100_000) -> dict:
     """Values at zero-based rank round(q * (n - 1)) (halves up) of the non-null values.
 
-    Exact without a global sort: an approximate sketch brackets each target rank, the
-    rows below each bracket are counted, and only the distinct values inside the
-    brackets (a small fraction, bounded by the sketch accuracy) are collected.
+    Exact without a global sort. For each quantile a bracket [lo, hi] around the target
+    rank is narrowed with approximate sketches computed over the bracket's own rows
+    (each step shrinks it by about accuracy / 8); rows below the bracket are counted, and
+    once the bracket holds at most ``max_candidates`` distinct values their counts are
+    collected and walked to the exact rank.
     """
     vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     n = vals.count()
     if n == 0:
         return {q: None for q in qs}
-    target = {q: math.floor(q * (n - 1) + 0.5) for q in qs}
-    eps = 4.0 / accuracy
+    return {q: _exact_rank(vals, math.floor(q * (n - 1) + 0.5), n, accuracy, max_candidates) for q in qs}
+
+
+def _exact_rank(vals: DataFrame, target: int, n: int, accuracy: int, max_candidates: int) -> float:
+    lo, hi, below, size = None, None, 0, n
     while True:
-        probs = sorted({min(1.0, max(0.0, q + s * eps)) for q in qs for s in (-1, 1)})
-        est = vals.agg(F.percentile_approx("v", probs, accuracy).alias("p")).first()["p"]
-        at = dict(zip(probs, est))
-        brackets = {q: (at[min(1.0, max(0.0, q - eps))], at[min(1.0, max(0.0, q + eps))]) for q in qs}
-        below = vals.agg(*[F.count_if(F.col("v") < F.lit(lo)).alias(f"b{i}")
-                           for i, (lo, _) in enumerate(brackets[q] for q in qs)]).first()
-        cond = None
-        for lo, hi in brackets.values():
-            c = (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
-            cond = c if cond is None else (cond | c)
-        cand = sorted(tuple(r) for r in vals.where(cond).groupBy("v").count().collect())
-        out, ok = {}, True
-        for i, q in enumerate(qs):
-            lo, hi = brackets[q]
-            seen = below[f"b{i}"]
-            found = None
-            for v, c in cand:
-                if v < lo or v > hi:
-                    continue
-                if seen <= target[q] < seen + c:
-                    found = v
-                    break
+        sub = vals
+        if lo is not None:
+            sub = vals.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
+        distinct = sub.agg(F.approx_count_distinct("v").alias("d")).first()["d"]
+        if distinct <= max_candidates:
+            seen = below
+            for v, c in sorted(tuple(r) for r in sub.groupBy("v").count().collect()):
+                if seen <= target < seen + c:
+                    return v
                 seen += c
-            if found is None:
-                ok = False
-                break
-            out[q] = found
-        if ok:
-            return out
-        eps *= 8  # the sketch missed the rank; widen the brackets and retry
+            lo = hi = None  # the bracket missed the rank: start again from all rows
+            below, size = 0, n
+            accuracy = max(accuracy // 4, 16)
+            continue
+        rel = (target - below) / max(size - 1, 1)
+        eps = 4.0 / accuracy
+        p_lo, p_hi = max(0.0, rel - eps), min(1.0, rel + eps)
+        est = sub.agg(F.percentile_approx("v", [p_lo, p_hi], accuracy).alias("p")).first()["p"]
+        new_lo, new_hi = float(est[0]), float(est[1])
+        stats = sub.agg(F.count_if(F.col("v") < F.lit(new_lo)).alias("b"),
+                        F.count_if((F.col("v") >= F.lit(new_lo)) & (F.col("v") <= F.lit(new_hi))).alias("m")).first()
+        if not (below + stats["b"] <= target < below + stats["b"] + stats["m"]) or stats["m"] >= size:
+            accuracy *= 4  # the sketch bracket missed or did not shrink: tighten and retry
+            if accuracy > 1 << 24:
+                max_candidates = max(max_candidates, stats["m"])
+            continue
+        lo, hi, below, size = new_lo, new_hi, below + stats["b"], stats["m"]
 
 
 def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:

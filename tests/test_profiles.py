@@ -79,3 +79,14 @@ def test_approx_distinct_small_is_exact(spark):
     got = {r["column_name"]: r["distinct_count"] for r in profile.approx_distinct_profile(df, ["a", "b", "c"]).collect()}
     assert got["a"] == 37 and got["c"] == 2
     assert abs(got["b"] - 5000) <= 250
+
+
+def test_quantiles_narrow_brackets_exactly(spark):
+    import random
+    rnd = random.Random(11)
+    vals = [rnd.random() for _ in range(20000)]
+    df = spark.createDataFrame([(v,) for v in vals], "v double").repartition(4)
+    got = profile.exact_quantiles(df, "v", [0.25, 0.5, 0.75], max_candidates=300)
+    s = sorted(vals)
+    for q, v in got.items():
+        assert v == s[math.floor(q * (len(s) - 1) + 0.5)]
