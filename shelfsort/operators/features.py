@@ -5,8 +5,9 @@ presence flags (50), and three reduced text vectors of 50 components each (title
 bullet points and description joined and cleaned).
 
 Text encoding. The default encoder is a token-hashing encoder built from Spark ML's
-JVM transformers (``RegexTokenizer`` -> ``HashingTF`` -> ``Normalizer``): each text
-becomes an L2-normalized bag of hashed tokens. It is a deterministic, offline substitute
+JVM transformers (``RegexTokenizer`` -> ``HashingTF`` -> IDF weights -> ``Normalizer``):
+each text becomes an L2-normalized, IDF-weighted bag of hashed tokens (the IDF weights
+are fitted once per field). It is a deterministic, offline substitute
 for a pretrained transformer and has different semantics; :class:`OnnxTextEncoder` runs
 a user-supplied transformer instead when one is available.
 
@@ -173,8 +174,10 @@ class FeatureModel:
         for field, _ in TEXT_FIELDS:
             part = enc.select(F.lit(field).alias("field"), F.col(f"{field}_vec").alias("v"))
             long = part if long is None else long.unionByName(part)
-        width = len(enc.select(f"{TEXT_FIELDS[0][0]}_vec").first()[0]) if encoder.to_dict()["kind"] != "hashing" \
-            else encoder.num_features
+        if isinstance(encoder, HashingTextEncoder):
+            width = encoder.num_features
+        else:
+            width = len(enc.select(f"{TEXT_FIELDS[0][0]}_vec").first()[0])
         grams = linalg.gram(long.select("field", F.col("v").cast("array<double>").alias("v")), "v", width, "field")
         state["svd"] = {}
         for field, _ in TEXT_FIELDS:
