@@ -63,22 +63,33 @@ def distinct_profile(df: DataFrame) -> DataFrame:
         .orderBy(F.desc("distinct_percentage"), "column_name"))
 
 
-def approx_distinct_profile(df: DataFrame, columns: list[str], rsd: float = 0.01,
+def _sketch_key(df: DataFrame, c: str) -> Column:
+    """The column as a type the HLL sketch accepts, one-to-one with its values."""
+    t = df.schema[c].dataType
+    if isinstance(t, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.StringType)):
+        return F.col(c)
+    if isinstance(t, T.TimestampType):
+        return F.unix_micros(F.col(c))
+    return F.col(c).cast("string")
+
+
+def approx_distinct_profile(df: DataFrame, columns: list[str], lg_k: int = 14,
                             exact_below: int = 100) -> DataFrame:
-    """HyperLogLog++ distinct counts of non-null values, plus one when a null occurs.
+    """HyperLogLog distinct counts of non-null values, plus one when a null occurs.
 
-    A second pass recounts exactly the columns whose estimate is small (at most twice
-    ``exact_below``); their distinct sets are small by construction, so the exact
-    aggregation stays cheap.
+    Uses Spark's DataSketches HLL aggregate (compact binary buffers, merged across
+    partitions); with ``lg_k`` = 14 the relative standard error is about 0.8%. A second
+    pass recounts exactly the columns whose estimate is small (at most twice
+    ``exact_below``); their distinct sets are small by construction.
     """
     spark = df.sparkSession
     aggs = [F.count(F.lit(1)).alias("__total")]
     for c in columns:
-        aggs += [F.approx_count_distinct(c, rsd).alias(f"a__{c}"),
+        aggs += [F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key(df, c), lg_k)).alias(f"a__{c}"),
                  F.count_if(F.col(c).isNull()).alias(f"n__{c}")]
     row = df.agg(*aggs).first()
     total = row["__total"]
-    est = {c: row[f"a__{c}"] for c in columns}
+    est = {c: row[f"a__{c}"] or 0 for c in columns}
     small = [c for c in columns if est[c] <= 2 * exact_below]
     if small:
         exact = df.agg(*[F.count_distinct(c).alias(c) for c in small]).first()
