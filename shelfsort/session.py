@@ -110,9 +110,10 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``shelfsort`` importable by Python workers (once per SparkContext).
 
-    Executors that already have the package installed ignore the shipped copy's
-    absence; otherwise a zip of the package is added with ``addPyFile``.
+    A zip of the package is written to the shared checkpoint folder and added with
+    ``addPyFile``, so executors fetch it from shared storage.
     """
+    import io
     import os
     import zipfile
 
@@ -121,13 +122,21 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg)
-    target = os.path.join(tempfile.mkdtemp(prefix="shelfsort-pkg-"), "shelfsort.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for d, _, files in os.walk(pkg):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(d, f)
                     z.write(full, os.path.relpath(full, root))
+    target = f"{checkpoint_dir(spark).rstrip('/')}/shelfsort-{uuid.uuid4().hex[:12]}.zip"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
 
