@@ -30,8 +30,8 @@ SEED = 42
 
 # Settings of the final classifier: early stopping on the validation split picks the
 # number of rounds.
-FINAL_PARAMS = dict(n_estimators=200, max_depth=5, learning_rate=0.2, min_child_weight=1.0, gamma=0.0,
-                    subsample=0.8, colsample_bytree=0.9, early_stopping_rounds=15)
+FINAL_PARAMS = dict(n_estimators=200, max_depth=4, learning_rate=0.3, min_child_weight=1.0, gamma=0.0,
+                    subsample=0.8, colsample_bytree=0.9, early_stopping_rounds=10)
 
 # Settings of the early-stopped fit report (the best published setting).
 EARLY_STOP_PARAMS = dict(n_estimators=300, max_depth=8, learning_rate=0.05, min_child_weight=1.0, gamma=0.0,
