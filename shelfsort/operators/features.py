@@ -158,31 +158,40 @@ class FeatureModel:
 
     @staticmethod
     def fit(df: DataFrame, k: int = 50, alpha: float = 1.0, encoder=None) -> "FeatureModel":
-        encoder = (encoder or HashingTextEncoder()).fit(
-            df.select(*text_inputs(df)), [f for f, _ in TEXT_FIELDS])
-        scaler = PriceScaler.fit(df)
-        vocab = attr.attribute_vocabulary(df)
-        pres = attr.with_presence(df.select("details"), vocab, "p", dtype="double")
-        state: dict = {"k": k, "price": scaler.to_dict(), "vocab": vocab, "encoder": encoder.to_dict()}
-        if vocab:
-            xtx, sums, n = linalg.gram(pres, "p", len(vocab))[""]
-            comps = linalg.sparse_pca_components(xtx, sums, n, k, alpha)
-            state["pca_mean"] = (sums / max(n, 1)).tolist()
-            state["pca_proj"] = linalg.ridge_projection(comps).tolist()
-        enc = encode_texts(df, encoder, [])
-        long = None
-        for field, _ in TEXT_FIELDS:
-            part = enc.select(F.lit(field).alias("field"), F.col(f"{field}_vec").alias("v"))
-            long = part if long is None else long.unionByName(part)
-        if isinstance(encoder, HashingTextEncoder):
-            width = encoder.num_features
-        else:
-            width = len(enc.select(f"{TEXT_FIELDS[0][0]}_vec").first()[0])
-        grams = linalg.gram(long.select("field", F.col("v").cast("array<double>").alias("v")), "v", width, "field")
-        state["svd"] = {}
-        for field, _ in TEXT_FIELDS:
-            xtx, _, n = grams.get(field, (np.zeros((width, width)), None, 0))
-            state["svd"][field] = linalg.top_right_singular_vectors(xtx, n, k).tolist()
+        """Fit every transform on ``df``. Only the cleaned texts, the attribute bag and
+        the price are kept, cached once for the fitting passes and released after."""
+        fields = [f for f, _ in TEXT_FIELDS]
+        src = df.select(*text_inputs(df), "details", "price").persist()
+        try:
+            encoder = (encoder or HashingTextEncoder()).fit(src, fields)
+            scaler = PriceScaler.fit(src)
+            vocab = attr.attribute_vocabulary(src)
+            state: dict = {"k": k, "price": scaler.to_dict(), "vocab": vocab, "encoder": encoder.to_dict()}
+            if vocab:
+                pres = attr.with_presence(src.select("details"), vocab, "p", dtype="double")
+                xtx, sums, n = linalg.gram(pres, "p", len(vocab))[""]
+                comps = linalg.sparse_pca_components(xtx, sums, n, k, alpha)
+                state["pca_mean"] = (sums / max(n, 1)).tolist()
+                state["pca_proj"] = linalg.ridge_projection(comps).tolist()
+            enc = src.select(*fields)
+            for field in fields:
+                enc = encoder.encode(enc, field, f"{field}_vec", field)
+            long = None
+            for field in fields:
+                part = enc.select(F.lit(field).alias("field"), F.col(f"{field}_vec").alias("v"))
+                long = part if long is None else long.unionByName(part)
+            if isinstance(encoder, HashingTextEncoder):
+                width = encoder.num_features
+            else:
+                width = len(enc.select(f"{fields[0]}_vec").first()[0])
+            grams = linalg.gram(long.select("field", F.col("v").cast("array<double>").alias("v")), "v", width,
+                                "field")
+            state["svd"] = {}
+            for field in fields:
+                xtx, _, n = grams.get(field, (np.zeros((width, width)), None, 0))
+                state["svd"][field] = linalg.top_right_singular_vectors(xtx, n, k).tolist()
+        finally:
+            src.unpersist()
         return FeatureModel(state)
 
     def transform(self, df: DataFrame, keep: list[str]) -> DataFrame:
