@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsort.operators import catalog, sampling
+from shelfsort.session import cut_lineage
 from shelfsort.sources.tables import read_table
 
 SEED = 42
@@ -21,12 +22,14 @@ def population(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Only the key, the two time stamps and the category are read: the latest version's
     category does not depend on the other columns, since ties prefer a non-null and then
-    the greatest category before looking at anything else.
+    the greatest category before looking at anything else. The result is checkpointed
+    once (a narrow table in the shared checkpoint folder), since each exact draw reads it
+    several times (class counts, bucket counts, ranking).
     """
     feed = read_table(spark, tables_dir, "product_feed").select("product_id", "category", "received_at",
                                                                  "listed_at")
-    return catalog.labelled_population(feed, read_table(spark, tables_dir, "category_labels")).select(
-        "product_id", "category", "class_id")
+    pop = catalog.labelled_population(feed, read_table(spark, tables_dir, "category_labels"))
+    return cut_lineage(pop.select("product_id", "category", "class_id"))
 
 
 def stratified_holdout_split(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
