@@ -15,13 +15,13 @@ _KEEP_CLASS = r"\p{L}\p{N}_" + WHITE_SPACE_CLASS + r".,;:!?'\"\-"
 
 
 def normalize_name(col: Column | str) -> Column:
-    """Lower-case, then replace each character outside ASCII a-z and 0-9 with '_'.
+    """Replace each character that isn't an ASCII letter or digit with '_', then lower-case.
 
     Runs are not collapsed, so the result has as many characters as the input:
     'Rare (Key)' becomes 'rare__key_'.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(F.lower(c), r"[^a-z0-9]", "_")
+    return F.lower(F.regexp_replace(c, r"[^a-zA-Z0-9]", "_"))
 
 
 def join_text(col: Column | str, sep: str = " ") -> Column:

@@ -7,15 +7,17 @@ except where it aggregates over keys.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsort.functions.text import normalize_name
 
 
-def _sorted_entries(col: str) -> Column:
-    """Map entries sorted by raw key in code-point order (Spark compares UTF-8 bytes)."""
-    return F.array_sort(F.map_entries(F.col(col)))
+def _once(array: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(array)`` with the array computed once a row, however often ``use`` looks into it."""
+    return F.get(F.transform(F.array(array), use), F.lit(0))
 
 
 def key_names(df: DataFrame, col: str = "details") -> DataFrame:
@@ -35,9 +37,9 @@ def key_collisions(df: DataFrame, col: str = "details") -> DataFrame:
     spellings = (key_names(df, col).groupBy("normalized_key")
                  .agg(F.array_sort(F.collect_list("raw_key")).alias("raw_keys"))
                  .where(F.size("raw_keys") >= 2))
-    names = F.transform(F.filter(F.map_entries(F.col(col)), lambda e: e["value"].isNotNull()),
-                        lambda e: normalize_name(e["key"]))
-    dup = F.array_distinct(F.filter(names, lambda x: F.size(F.filter(names, lambda y: y == x)) >= 2))
+    names = F.array_sort(F.transform(F.filter(F.map_entries(F.col(col)), lambda e: e["value"].isNotNull()),
+                                     lambda e: normalize_name(e["key"])))
+    dup = F.array_distinct(_once(names, lambda a: F.filter(a, lambda x, i: (i > 0) & (F.get(a, i - 1) == x))))
     conflicts = (df.select(F.explode(dup).alias("normalized_key"))
                  .groupBy("normalized_key").agg(F.count(F.lit(1)).alias("rows_with_conflict")))
     return (spellings.join(conflicts, "normalized_key", "left")
@@ -51,15 +53,15 @@ def merged_attributes(col: str = "details") -> Column:
 
     The value of a merged name is the first non-null value among its raw keys taken in
     code-point order, or null when all are null. Null or empty maps give an empty array.
-    """
-    entries = _sorted_entries(col)
-    names = F.array_distinct(F.transform(entries, lambda e: normalize_name(e["key"])))
 
-    def pick(n):
-        hits = F.filter(entries, lambda e: (normalize_name(e["key"]) == n) & e["value"].isNotNull())
-        return F.struct(n.alias("attribute"), F.try_element_at(hits, F.lit(1))["value"].alias("value"))
-
-    return F.coalesce(F.transform(names, pick),
+    Each key is normalized once; sorting then puts the entry that counts for a name first.
+    """
+    entries = F.array_sort(F.transform(F.map_entries(F.col(col)), lambda e: F.struct(
+        normalize_name(e["key"]).alias("attribute"), e["value"].isNull().alias("empty"), e["key"].alias("key"),
+        e["value"].alias("value"))))
+    first = _once(entries, lambda a: F.filter(
+        a, lambda e, i: (i == 0) | (F.get(a, i - 1)["attribute"] != e["attribute"])))
+    return F.coalesce(F.transform(first, lambda e: F.struct(e["attribute"].alias("attribute"), e["value"].alias("value"))),
                       F.array().cast("array<struct<attribute:string,value:string>>"))
 
 

@@ -87,9 +87,13 @@ def row_fingerprint(df: DataFrame) -> Column:
 
     Grouping identical rows on this fingerprint shuffles 24 bytes per row instead of the
     row's text; a collision (about 2^-100 for a trillion rows) is the only way two
-    different rows could be taken as one.
+    different rows could be taken as one. Time stamps count to the microsecond, which JSON
+    text would cut off.
     """
-    j = F.to_json(F.struct(*comparable_row(df)))
+    times = {f.name for f in df.schema.fields if f.dataType.typeName() == "timestamp"}
+    cols = [F.unix_micros(f.name).alias(f.name) if f.name in times else c
+            for f, c in zip(df.schema.fields, comparable_row(df))]
+    j = F.to_json(F.struct(*cols))
     return F.struct(F.md5(j.cast("binary")).alias("m"), F.xxhash64(j).alias("x"))
 
 

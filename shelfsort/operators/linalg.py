@@ -155,6 +155,20 @@ def ridge_projection(components: np.ndarray, ridge: float = 0.01) -> np.ndarray:
     return components.T @ np.linalg.inv(components @ components.T + ridge * np.eye(k))
 
 
+def project_by_group(group: str, col: str, matrices: dict[str, np.ndarray]) -> Column:
+    """array<float> of x @ the matrix of the row's group; null where x or the group's matrix is missing."""
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def _proj(groups: pd.Series, vectors: pd.Series) -> pd.Series:
+        out = pd.Series([None] * len(vectors), dtype=object)
+        for g, rows in vectors[vectors.notna()].groupby(groups):
+            if g in matrices:
+                y = np.vstack([np.asarray(v, np.float64) for v in rows]) @ matrices[g]
+                out[rows.index] = pd.Series(list(y.astype(np.float32)), index=rows.index, dtype=object)
+        return out
+
+    return _proj(F.col(group), F.col(col))
+
+
 def project(col: Column | str, matrix: np.ndarray, mean: np.ndarray | None = None,
             out_width: int | None = None) -> Column:
     """array<float> of (x - mean) @ matrix per row (null stays null), padded with zeros.

@@ -20,10 +20,15 @@ def with_prediction(scores: DataFrame, proba: str = "proba") -> DataFrame:
 
 
 def cell_counts(scored: DataFrame, ks: tuple[int, ...] = (3, 5)) -> DataFrame:
-    """(y_test, y_pred, count, hits_k...) per confusion cell."""
+    """(y_test, y_pred, count, hits_k...) per confusion cell.
+
+    The cells, at most one per pair of classes, are counted here and now, so that a report
+    that looks at them several times reads the scores once.
+    """
     aggs = [F.count(F.lit(1)).alias("count")]
     aggs += [F.sum(top_k_hit("proba", "y_test", k).cast("long")).alias(f"hits_{k}") for k in ks]
-    return scored.groupBy("y_test", "y_pred").agg(*aggs)
+    cells = scored.groupBy("y_test", "y_pred").agg(*aggs)
+    return scored.sparkSession.createDataFrame(cells.collect(), cells.schema)
 
 
 def observed(cells: DataFrame) -> DataFrame:

@@ -28,7 +28,13 @@ STAGES = ["ingest", "features", "train", "evaluate", "apply"]
 
 def _stamp(spark: SparkSession, work: str, stage: str) -> int | None:
     path = f"{work}/{stage}/_STAGE_DONE"
-    return int(read_text(spark, path).strip()) if path_exists(spark, path) else None
+    text = read_text(spark, path).strip() if path_exists(spark, path) else ""
+    return int(text) if text.isdigit() else None
+
+
+def _begin(spark: SparkSession, work: str, stage: str) -> None:
+    """From here on the stage counts as unfinished, until ``_mark``."""
+    write_text(spark, f"{work}/{stage}/_STAGE_DONE", "running")
 
 
 def _done(spark: SparkSession, work: str, stage: str) -> bool:
@@ -92,7 +98,7 @@ def train_stage(spark: SparkSession, work: str, params: dict | None = None) -> N
     record = runlog.make_run_record(spark, name, setting, None if best_err is None else 1 - best_err,
                                     {k: [v] for k, v in setting.items()},
                                     x.where(F.col("role") == "train").count(), when)
-    write_table(record, modeling.runs_path(store))
+    runlog.append_run(record, modeling.runs_path(store))
     x.unpersist()
     _mark(spark, work, "train")
 
@@ -133,6 +139,7 @@ def run(spark: SparkSession, work: str, labelled: str, unlabelled: str, labels:
     for stage in STAGES:
         if stage not in todo or (resume and stages is None and _done(spark, work, stage)):
             continue
+        _begin(spark, work, stage)
         if stage == "ingest":
             ingest_stage(spark, work, labelled, unlabelled, labels, fmt)
         elif stage == "features":

@@ -8,8 +8,11 @@ stamp in its model name.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
 import time
+import warnings
 from dataclasses import asdict
 from datetime import datetime, timezone
 
@@ -21,10 +24,12 @@ from shelfsort.operators import boost, catalog, sampling
 from shelfsort.operators import features as feat
 from shelfsort.operators import linalg
 from shelfsort.operators.shap import shap_values
-from shelfsort.session import bounded_broadcast, path_exists, read_text, work_path, write_text
+from shelfsort.plans import splits
+from shelfsort.session import (bounded_broadcast, checkpoint_dir, cut_lineage, path_exists, read_text, ship_package,
+                               work_path, write_text)
 from shelfsort.sources import labels as labelio
 from shelfsort.sources import runs as runlog
-from shelfsort.sources.tables import read_table, write_csv, write_table
+from shelfsort.sources.tables import read_table, table_state, write_csv, write_table
 
 SEED = 42
 
@@ -37,18 +42,19 @@ FINAL_PARAMS = dict(n_estimators=200, max_depth=4, learning_rate=0.3, min_child_
 EARLY_STOP_PARAMS = dict(n_estimators=300, max_depth=8, learning_rate=0.05, min_child_weight=1.0, gamma=0.0,
                          subsample=0.8, colsample_bytree=0.9, early_stopping_rounds=50)
 
-# Model stores trained in this process, by tables folder, so later jobs reuse the latest run.
-_STORES: dict[str, str] = {}
-
 
 # --- data ---------------------------------------------------------------------------------
 
 def split_population(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current labelled products with class_id and split (train / validation / test)."""
-    pop = catalog.labelled_population(read_table(spark, tables_dir, "product_feed"),
-                                      read_table(spark, tables_dir, "category_labels"))
-    split = sampling.train_val_test(pop.select("product_id", "category"), "category", "product_id", seed=SEED)
-    return pop.join(split.select("product_id", "split"), "product_id")
+    """Current labelled products with class_id and split (train / validation / test).
+
+    The split is drawn from a narrow table of products, so the feed's wide columns are read
+    once: for the current row of each product that has a split.
+    """
+    pop = splits.population(spark, tables_dir)
+    drawn = sampling.train_val_test(pop.select("product_id", "category"), "category", "product_id", seed=SEED)
+    split = cut_lineage(drawn.select("product_id", "split").join(pop.select("product_id", "class_id"), "product_id"))
+    return catalog.latest_per_key(read_table(spark, tables_dir, "product_feed")).join(split, "product_id")
 
 
 def training_partitions(spark: SparkSession, rows: int, rows_per_partition: int = 5000) -> int:
@@ -65,21 +71,31 @@ def num_classes(labels: DataFrame) -> int:
 # --- model store ----------------------------------------------------------------------------
 
 class Bundle:
-    def __init__(self, features: feat.FeatureModel, booster: boost.BoostedModel, labels: DataFrame):
+    """What scoring needs. Without labels, scores carry class ids only."""
+
+    def __init__(self, features: feat.FeatureModel, booster: boost.BoostedModel, labels: DataFrame | None):
         self.features, self.booster, self.labels = features, booster, labels
 
 
 def save_bundle(spark: SparkSession, folder: str, bundle: Bundle) -> None:
     write_text(spark, f"{folder}/features.json", bundle.features.to_json())
     write_text(spark, f"{folder}/booster.json", bundle.booster.to_json())
-    labelio.save_labels(spark, bundle.labels, f"{folder}/labels.json")
+    if bundle.labels is not None:
+        labelio.save_labels(spark, bundle.labels, f"{folder}/labels.json")
 
 
 def load_bundle(spark: SparkSession, folder: str) -> Bundle:
+    """A saved run. A label dictionary that is missing or isn't valid JSON only costs a warning."""
     fm = feat.FeatureModel.from_json(read_text(spark, f"{folder}/features.json"))
     bm = boost.BoostedModel.from_json(read_text(spark, f"{folder}/booster.json"))
-    lab = labelio.load_labels(spark, f"{folder}/labels.json")
-    return Bundle(fm, bm, lab)
+    path = f"{folder}/labels.json"
+    try:
+        readable = path_exists(spark, path) and isinstance(json.loads(read_text(spark, path)), dict)
+    except ValueError:
+        readable = False
+    if not readable:
+        warnings.warn(f"could not load the label dictionary {path}; scores will have class ids only", stacklevel=2)
+    return Bundle(fm, bm, labelio.load_labels(spark, path) if readable else None)
 
 
 def new_run_name(spark: SparkSession, store: str) -> tuple[str, datetime]:
@@ -102,12 +118,22 @@ def latest_bundle(spark: SparkSession, store: str) -> tuple[Bundle, str]:
 
 
 def store_for(spark: SparkSession, tables_dir: str, store: str | None) -> str:
+    """The given store, or else the session's own for the training tables as they are now.
+
+    Changed tables lead to another store, so no job scores with a model of older data.
+    """
     if store:
         return store
-    known = _STORES.get(tables_dir)
-    if known and path_exists(spark, runs_path(known)):
-        return known
-    return work_path(spark, "model_store")
+    state = "|".join(table_state(spark, tables_dir, t) for t in ("product_feed", "category_labels"))
+    return f"{checkpoint_dir(spark).rstrip('/')}/model_store-{hashlib.sha256(state.encode()).hexdigest()[:16]}"
+
+
+def trained_bundle(spark: SparkSession, tables_dir: str, store: str | None = None) -> Bundle:
+    """The latest run of the store; trains one first if it has none."""
+    store = store_for(spark, tables_dir, store)
+    if not path_exists(spark, runs_path(store)):
+        fit_classifier(spark, tables_dir, store)
+    return latest_bundle(spark, store)[0]
 
 
 # --- training -----------------------------------------------------------------------------
@@ -119,7 +145,7 @@ def fit_classifier(spark: SparkSession, tables_dir: str, store: str | None = Non
     Saves the run (transforms, trees, dictionary) in the store, appends a run record,
     writes the holdout predictions with their features, and returns (store, holdout).
     """
-    store = store or work_path(spark, "model_store")
+    store = store_for(spark, tables_dir, store)
     labels = read_table(spark, tables_dir, "category_labels")
     K = num_classes(labels)
     data = split_population(spark, tables_dir).persist()
@@ -148,7 +174,6 @@ def fit_classifier(spark: SparkSession, tables_dir: str, store: str | None = Non
     runlog.append_run(record, runs_path(store))
     x.unpersist()
     data.unpersist()
-    _STORES[tables_dir] = store
     return store, spark.read.parquet(f"{folder}/holdout_predictions")
 
 
@@ -181,9 +206,14 @@ def early_stopped_fit(spark: SparkSession, tables_dir: str, store: str | None =
 # --- scoring ---------------------------------------------------------------------------------
 
 def score_records(spark: SparkSession, records: DataFrame, bundle: Bundle) -> DataFrame:
-    """product_id, category (name of y_pred or null), y_pred, proba for every record."""
+    """product_id, category (name of y_pred or null), y_pred, proba for every record.
+
+    There is no category column if the bundle has no labels.
+    """
     x = bundle.features.transform(records, ["product_id"])
     scored = boost.predict(x, bundle.booster, keep=["product_id"])
+    if bundle.labels is None:
+        return scored.select("product_id", "y_pred", "proba")
     names = bounded_broadcast(bundle.labels.select(F.col("class_id").alias("y_pred"),
                                              F.col("class_name").alias("category")))  # one row per class
     return (scored.join(names, "y_pred", "left")
@@ -191,19 +221,19 @@ def score_records(spark: SparkSession, records: DataFrame, bundle: Bundle) -> Da
 
 
 def write_scored(scored: DataFrame, out: str, num_class: int) -> None:
+    """Scores once, to Parquet; the CSV is made from that."""
     write_table(scored, f"{out}/parquet")
-    wide = scored.select("category", "y_pred",
-                         *[F.col("proba")[i].alias(f"y_proba_{i}") for i in range(num_class)], "product_id")
+    stored = scored.sparkSession.read.parquet(f"{out}/parquet")
+    named = ["category"] if "category" in stored.columns else []
+    wide = stored.select(*named, "y_pred", *[F.col("proba")[i].alias(f"y_proba_{i}") for i in range(num_class)],
+                         "product_id")
     write_csv(wide, f"{out}/csv")
 
 
 def apply_model(spark: SparkSession, tables_dir: str, store: str | None = None, out_dir: str | None = None
                 ) -> DataFrame:
     """Score the unlabelled records with the latest saved run; write Parquet and CSV."""
-    store = store_for(spark, tables_dir, store)
-    if not path_exists(spark, runs_path(store)):
-        fit_classifier(spark, tables_dir, store)
-    bundle, _ = latest_bundle(spark, store)
+    bundle = trained_bundle(spark, tables_dir, store)
     scored = score_records(spark, read_table(spark, tables_dir, "scoring_feed"), bundle)
     out = out_dir or work_path(spark, "scored")
     write_scored(scored, out, bundle.booster.num_class)
@@ -215,14 +245,10 @@ def apply_model(spark: SparkSession, tables_dir: str, store: str | None = None,
 def tree_shap_values(spark: SparkSession, tables_dir: str, store: str | None = None,
                      out_dir: str | None = None, n: int | None = 100) -> DataFrame:
     """Shapley values of the latest model's margins for the sampled held-out products."""
-    store = store_for(spark, tables_dir, store)
-    if not path_exists(spark, runs_path(store)):
-        fit_classifier(spark, tables_dir, store)
-    bundle, _ = latest_bundle(spark, store)
+    bundle = trained_bundle(spark, tables_dir, store)
     sample = sampling.seeded_pick(read_table(spark, tables_dir, "holdout_scores"), "product_id", n, SEED, "shap")
-    current = catalog.latest_per_key(read_table(spark, tables_dir, "product_feed"))
-    picked = current.join(sample, "product_id", "left_semi")
-    x = bundle.features.transform(picked, ["product_id"])
+    picked = read_table(spark, tables_dir, "product_feed").join(sample, "product_id", "left_semi")
+    x = bundle.features.transform(catalog.latest_per_key(picked), ["product_id"])
     shap = shap_values(x, bundle.booster)
     out = out_dir or work_path(spark, "attributions")
     write_table(shap, out)
@@ -282,23 +308,17 @@ def fit_embedding_svd(embeddings: DataFrame, k: int = 50) -> dict:
 
 
 def embedding_svd(spark: SparkSession, tables_dir: str, k: int = 50, out_dir: str | None = None) -> DataFrame:
-    """Each text field's embeddings projected on that field's top right singular vectors."""
-    import json
+    """Each text field's embeddings projected on that field's top right singular vectors.
 
-    emb = read_table(spark, tables_dir, "text_embeddings")
+    Every row stays; rows without an embedding get null components.
+    """
+    emb =read_table(spark, tables_dir, "text_embeddings")
     vectors = fit_embedding_svd(emb, k)
     out = out_dir or work_path(spark, "embedding_svd")
     write_text(spark, f"{out}/vectors.json", json.dumps({f: v.tolist() for f, v in vectors.items()}))
-    saved = {f: np.asarray(v) for f, v in json.loads(read_text(spark, f"{out}/vectors.json")).items()}
-    parts = None
-    for field, v in saved.items():
-        part = emb.where(F.col("field") == field).select(
-            "product_id", "field",
-            linalg.project(F.col("embedding").cast("array<double>"), v.T, None, v.shape[0]).alias("components"))
-        parts = part if parts is None else parts.unionByName(part)
-    if parts is None:
-        return emb.select("product_id", "field", F.lit(None).cast("array<float>").alias("components"))
-    return parts
+    saved = {f: np.asarray(v).T for f, v in json.loads(read_text(spark, f"{out}/vectors.json")).items()}
+    ship_package(spark)
+    return emb.select("product_id", "field", linalg.project_by_group("field", "embedding", saved).alias("components"))
 
 
 def feature_table_assembly(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:

@@ -92,7 +92,7 @@ def normalize_attribute_names(spark: SparkSession, tables_dir: str) -> DataFrame
     return attr.key_names(feed(spark, tables_dir))
 
 
-_NORM = "regexp_replace(lower({k}), '[^a-z0-9]', '_', 'g')"
+_NORM = "lower(regexp_replace({k}, '[^a-zA-Z0-9]', '_', 'g'))"
 
 NORMALIZE_ATTRIBUTE_NAMES_SQL = f"""
 SELECT k AS raw_key, {_NORM.format(k='k')} AS normalized_key, count(*)::BIGINT AS rows
@@ -312,13 +312,14 @@ SELECT * FROM (VALUES
 
 
 def approx_price_quartiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
-    """One-pass sketch quartiles: each an actual price within 0.01 * n ranks (1/accuracy)."""
+    """One-pass sketch quartiles: each an actual price within 0.01 * n ranks (1/accuracy).
+
+    Always three rows; their values are null when no record has a price.
+    """
     qs = [0.25, 0.5, 0.75]
-    df = feed(spark, tables_dir)
-    est = df.agg(F.percentile_approx("price", qs, accuracy).alias("p"))
-    arr = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("p").alias("value"))
-    out = est.select(F.inline(arr))
-    return out.select(F.col("quantile").cast("double"), F.col("value").cast("double")).orderBy("quantile")
+    est = feed(spark, tables_dir).agg(F.percentile_approx("price", qs, accuracy).alias("p"))
+    rows = [F.struct(F.lit(q).alias("quantile"), F.col("p")[i].cast("double").alias("value")) for i, q in enumerate(qs)]
+    return est.select(F.inline(F.array(*rows))).orderBy("quantile")
 
 
 def price_histogram(spark: SparkSession, tables_dir: str, bins: int = 20) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.plans import modeling
-from shelfsort.session import path_exists, work_path
+from shelfsort.session import work_path
 from shelfsort.sources.tables import table_path
 from shelfsort.streaming import feeds
 
@@ -30,10 +30,7 @@ def stream_score_new_records(spark: SparkSession, tables_dir: str, store: str |
                              out_dir: str | None = None, max_files_per_trigger: int | None = None
                              ) -> DataFrame:
     """Score scoring_feed as a stream with the latest saved model (trained if none exists)."""
-    store = modeling.store_for(spark, tables_dir, store)
-    if not path_exists(spark, modeling.runs_path(store)):
-        modeling.fit_classifier(spark, tables_dir, store)
-    bundle, _ = modeling.latest_bundle(spark, store)
+    bundle = modeling.trained_bundle(spark, tables_dir, store)
     return feeds.score_stream(spark, table_path(tables_dir, "scoring_feed"), bundle,
                               out_dir or work_path(spark, "score_stream"), max_files_per_trigger)
 

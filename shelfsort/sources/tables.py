@@ -56,6 +56,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def table_state(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Path, size and time of change of each of the table's files; differs once the table does."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return ",".join(sorted(found))
+
+
 def read_records(spark: SparkSession, path: str, schema: T.StructType = FEED_SCHEMA,
                  fmt: str = "parquet") -> DataFrame:
     """Read raw records with a declared schema.

@@ -78,40 +78,38 @@ def read_catalog(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- category arrivals --------------------------------------------------------------------
 
 def category_arrivals_stream(spark: SparkSession, source: str, out_dir: str,
-                             max_files_per_trigger: int | None = None,
-                             watermark_delay: str = "4 days") -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """New or changed listings per (category, UTC day of listed_at), on-time rows only.
 
-    Rows received more than three days after listing are dropped wherever they arrive.
-    Exact repeats and re-sent listings count once: rows are de-duplicated on (category,
-    product_id, listed_at) within a watermark on listed_at, so state stays bounded. The
-    aggregation runs in update mode; each batch's updated counts are merged into the
-    result table by batch, and the newest count per (category, day) is the result. A
-    day's count is final once the watermark passes the end of that day.
+    Rows received more than three days after listing are dropped wherever they arrive. Each
+    batch adds its distinct listings to a table, and counts come from distinct listings over
+    all batches: repeats count once, and the order in which files arrive changes nothing.
+    ``closed_arrivals`` has the days whose counts are final.
     """
     ship_package(spark)
     stream = stream_records(spark, source, FEED_SCHEMA, max_files_per_trigger)
-    on_time = stream.where(~catalog.is_late())
-    listings = (on_time.withWatermark("listed_at", watermark_delay)
-                .dropDuplicates(["category", "product_id", "listed_at"])
-                .groupBy("category", F.window("listed_at", "1 day").alias("w"))
-                .agg(F.count(F.lit(1)).alias("listings")))
-    updates = f"{out_dir}/updates"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("category", catalog.utc_day(F.col("w.start")).alias("day"),
-                            F.col("listings").cast("bigint").alias("listings"),
-                            F.lit(batch_id).cast("long").alias("seq"))
-        _write_batch(rows, updates, batch_id)
+        listings = (batch.groupBy("category", "product_id", "listed_at", catalog.is_late().alias("late"))
+                    .agg(F.max("received_at").alias("received_at")))
+        _write_batch(listings, f"{out_dir}/listings", batch_id)
 
-    _run(listings.writeStream.outputMode("update").foreachBatch(merge), f"{out_dir}/checkpoint")
+    _run(stream.writeStream.foreachBatch(merge), f"{out_dir}/checkpoint")
     return read_arrivals(spark, out_dir)
 
 
 def read_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
-    u = spark.read.parquet(f"{out_dir}/updates")
-    return (u.groupBy("category", "day").agg(F.max_by("listings", "seq").alias("listings"))
-            .select("category", "day", F.col("listings").cast("bigint")))
+    """Counts of all days so far; those of recent days may still grow."""
+    listings = spark.read.parquet(f"{out_dir}/listings").where("NOT late")
+    return (listings.select("category", catalog.utc_day("listed_at").alias("day"), "product_id", "listed_at").distinct()
+            .groupBy("category", "day").agg(F.count(F.lit(1)).cast("bigint").alias("listings")))
+
+
+def closed_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Counts of closed days: whatever is received from now on for them is late."""
+    newest = spark.read.parquet(f"{out_dir}/listings").agg(F.max(catalog.utc_day("received_at"))).first()[0]
+    days_late = catalog.LATE_AFTER_SECONDS // 86_400
+    return read_arrivals(spark, out_dir).where(F.date_add("day", days_late + 1) <= F.lit(newest))
 
 
 # --- continuous scoring -------------------------------------------------------------------

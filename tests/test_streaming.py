@@ -1,15 +1,17 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from shelfsort.operators import catalog
 from shelfsort.streaming import feeds
 
 
-def _split_files(src: str, dst: str, parts: int) -> None:
-    """Write the table's rows in arrival order as ``parts`` files, one per micro-batch."""
-    t = pq.read_table(src).sort_by("received_at")
+def _split_files(src: str, dst: str, parts: int, order: str = "ascending") -> None:
+    """Write the table's rows by arrival as ``parts`` files, one per micro-batch."""
+    t = pq.read_table(src)
+    t = t if order == "stored" else t.sort_by([("received_at", order)])
     os.makedirs(dst)
     step = -(-t.num_rows // parts)
     for i in range(parts):
@@ -31,14 +33,18 @@ def test_upsert_independent_of_batches_and_restart(spark, small_dir, scratch):
     assert again.count() == many.count()
 
 
-def test_arrivals_drop_late_rows_and_repeats(spark, small_dir, scratch):
+@pytest.mark.parametrize("order", ["stored", "ascending", "descending"])
+def test_arrivals_drop_late_rows_and_repeats(spark, small_dir, scratch, order):
     src = f"{small_dir}/product_feed.parquet"
-    _split_files(src, f"{scratch}/in", 4)
+    _split_files(src, f"{scratch}/in", 4, order)
     got = feeds.category_arrivals_stream(spark, f"{scratch}/in", f"{scratch}/out", max_files_per_trigger=1)
     feed = spark.read.parquet(src).where(~catalog.is_late())
     want = (feed.select("category", catalog.utc_day("listed_at").alias("day"), "product_id", "listed_at")
             .distinct().groupBy("category", "day").agg(F.count(F.lit(1)).alias("listings")))
     assert _rows(got) == _rows(want.select(*got.columns))
+    newest = spark.read.parquet(src).agg(F.max(catalog.utc_day("received_at"))).first()[0]
+    closed = feeds.closed_arrivals(spark, f"{scratch}/out").collect()
+    assert {tuple(r) for r in closed} == {tuple(r) for r in got.collect() if (newest - r["day"]).days > 3}
 
 
 def test_scoring_stream_matches_batch_and_resumes(spark, medium_dir, scratch):
