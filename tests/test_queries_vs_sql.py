@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from shelfsort.plans import evaluation, profiling, runs, splits, streams
+from shelfsort.plans import evaluation, profiling, review, runs, splits, streams
 
 TABLES = ["product_feed", "scoring_feed", "category_labels", "holdout_scores", "text_embeddings",
           "attributions", "model_runs"]
@@ -70,6 +70,8 @@ CASES = {
     "text_length_profile": (profiling.text_length_profile, profiling.TEXT_LENGTH_PROFILE_SQL),
     "late_arrival_profile": (profiling.late_arrival_profile, profiling.LATE_ARRIVAL_PROFILE_SQL),
     "calibration_report": (evaluation.calibration_report, evaluation.CALIBRATION_REPORT_SQL),
+    "auto_accept_curve": (review.auto_accept_curve, review.AUTO_ACCEPT_CURVE_SQL),
+    "error_review": (review.error_review, review.ERROR_REVIEW_SQL),
 }
 
 
