@@ -188,13 +188,28 @@ def _exact_rank(vals: DataFrame, target: int, n: int, accuracy: int, max_candida
         stats = sub.agg(F.count_if(F.col("v") < F.lit(new_lo)).alias("b"),
                         F.count_if((F.col("v") >= F.lit(new_lo)) & (F.col("v") <= F.lit(new_hi))).alias("m")).first()
         if not (below + stats["b"] <= target < below + stats["b"] + stats["m"]) or stats["m"] >= size:
-            accuracy *= 4  # the sketch bracket missed or did not shrink: tighten and retry
-            if accuracy > 1 << 24:
-                max_candidates = max(max_candidates, stats["m"])
+            if accuracy > 1 << 24:  # sketches don't get finer: halve the range of values instead
+                lo, hi, below, size = _halved(sub, target, below)
+                if lo == hi:
+                    return lo
+            else:
+                accuracy *= 4  # the sketch bracket missed or did not shrink: tighten and retry
             continue
         lo, hi, below, size = new_lo, new_hi, below + stats["b"], stats["m"]
 
 
+def _halved(vals: DataFrame, target: int, below: int) -> tuple[float, float, int, int]:
+    """The half of the values' range that holds the target rank: bounds, rows below it, rows in it."""
+    ends = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    middle = ends["lo"] / 2 + ends["hi"] / 2
+    upper = F.col("v") > F.lit(middle)
+    s = vals.agg(F.count_if(~upper).alias("low"), F.count_if(upper).alias("high"), F.max(F.when(~upper, F.col("v"))).alias("last"),
+                 F.min(F.when(upper, F.col("v"))).alias("next")).first()
+    if target < below + s["low"]:
+        return ends["lo"], s["last"], below, s["low"]
+    return s["next"], ends["hi"], below + s["low"], s["high"]
+
+
 def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
     """Equal-width bins from min to max with counts; the last bin is closed.
 
