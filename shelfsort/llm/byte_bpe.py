@@ -185,6 +185,19 @@ class Tokenizer:
 
         return decode_ids(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """Struct of ``ids`` and what they decode to, ``decoded``, in one pass of a text through Python."""
+        key = self._key
+
+        @F.pandas_udf("ids binary, decoded binary")
+        def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            codec = _codec(*key)
+            for texts in batches:
+                ids = [codec.encode(t) for t in texts]
+                yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]}, dtype=object)
+
+        return encode_and_decode(text)
+
     def count(self, text: Column) -> Column:
         """Number of tokens."""
         key = self._key

@@ -51,9 +51,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of each document, and digests of its token ids and of what they decode to."""
     tokenizer = byte_bpe.Tokenizer(spark, RANKS)
-    encoded = _read(spark, tables_dir, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", tokenizer.decode(F.col("ids")).alias("decoded"))
-    return decoded.select(
+    encoded = _read(spark, tables_dir, "documents").select("doc_id", tokenizer.round_trip(F.col("text")).alias("found"))
+    return encoded.select("doc_id", "found.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
