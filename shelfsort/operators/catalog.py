@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsort.functions.text import is_blank
-from shelfsort.session import bounded_broadcast
 
 LATE_AFTER_SECONDS = 3 * 24 * 3600
 
@@ -60,7 +59,7 @@ def with_reasons(df: DataFrame, labels: DataFrame) -> DataFrame:
     Rules: 'bad_price' (price present and <= 0), 'missing_title' (empty or only white
     space), 'unknown_category' (null or not exactly a dictionary name).
     """
-    names = bounded_broadcast(known_names(labels))
+    names = known_names(labels)
     joined = df.join(names, df["category"] == names["__name"], "left")
     reasons = F.array_compact(F.array(
         F.when(F.col("price").isNotNull() & (F.col("price") <= 0), F.lit("bad_price")),
@@ -122,5 +121,5 @@ def daily_quality(df: DataFrame, labels: DataFrame) -> DataFrame:
 def labelled_population(feed: DataFrame, labels: DataFrame) -> DataFrame:
     """Current row per product whose category exactly names a class, with its class_id."""
     current = latest_per_key(feed)
-    lab = bounded_broadcast(labels.select("class_id", F.col("class_name").alias("category")))
+    lab = labels.select("class_id", F.col("class_name").alias("category"))
     return current.join(lab, "category", "inner")

@@ -4,12 +4,11 @@ Inputs per record: scaled log price (1), sparse principal components of the attr
 presence flags (50), and three reduced text vectors of 50 components each (title raw;
 bullet points and description joined and cleaned).
 
-Text encoding. The default encoder is a token-hashing encoder built from Spark ML's
+Text encoding. Texts go through a token-hashing encoder built from Spark ML's
 JVM transformers (``RegexTokenizer`` -> ``HashingTF`` -> IDF weights -> ``Normalizer``):
 each text becomes an L2-normalized, IDF-weighted bag of hashed tokens (the IDF weights
 are fitted once per field). It is a deterministic, offline substitute
-for a pretrained transformer and has different semantics; :class:`OnnxTextEncoder` runs
-a user-supplied transformer instead when one is available.
+for a pretrained transformer and has different semantics.
 
 Fitting reads only aggregated statistics (price bounds, the attribute vocabulary, Gram
 matrices), all sized by features; the fitted state is a small JSON document saved with
@@ -71,7 +70,8 @@ class HashingTextEncoder:
             idf[c] = [float(v) for v in model.idf.toArray()]
         return HashingTextEncoder(self.num_features, idf)
 
-    def encode(self, df: DataFrame, text_col: str, out_col: str, field: str | None = None) -> DataFrame:
+    def vectors(self, df: DataFrame, text_col: str, out_col: str, field: str | None = None) -> DataFrame:
+        """Adds the text as a sparse vector."""
         out = self._tf(df, text_col)
         weights = self.idf.get(field or text_col)
         src = "__tf"
@@ -79,65 +79,19 @@ class HashingTextEncoder:
             out = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="__tf",
                                      outputCol="__tfidf").transform(out)
             src = "__tfidf"
-        out = Normalizer(inputCol=src, outputCol="__vec", p=2.0).transform(out)
-        return (out.withColumn(out_col, vector_to_array("__vec", "float32"))
-                .drop("__tf", "__tfidf", "__vec"))
-
-    def to_dict(self) -> dict:
-        return {"kind": "hashing", "num_features": self.num_features, "idf": self.idf}
-
-
-class OnnxTextEncoder:
-    """Runs a user-supplied ONNX transformer with its tokenizer file; CLS pooling.
-
-    The model is loaded once per Python worker; texts are encoded in padded batches,
-    truncated to ``max_length`` tokens. Needs ``onnxruntime`` and ``tokenizers``.
-    """
-
-    def __init__(self, model_path: str, tokenizer_path: str, max_length: int = 512, batch_size: int = 32):
-        self.model_path, self.tokenizer_path = model_path, tokenizer_path
-        self.max_length, self.batch_size = max_length, batch_size
-
-    def fit(self, df: DataFrame, text_cols: list[str]) -> "OnnxTextEncoder":
-        return self
+        return Normalizer(inputCol=src, outputCol=out_col, p=2.0).transform(out).drop("__tf", "__tfidf")
 
     def encode(self, df: DataFrame, text_col: str, out_col: str, field: str | None = None) -> DataFrame:
-        import pandas as pd
-        from pyspark.sql import types as T
-        model_path, tok_path = self.model_path, self.tokenizer_path
-        max_len, bs = self.max_length, self.batch_size
-
-        @F.pandas_udf(T.ArrayType(T.FloatType()))
-        def enc(texts: pd.Series) -> pd.Series:
-            import onnxruntime
-            from tokenizers import Tokenizer
-            tok = Tokenizer.from_file(tok_path)
-            tok.enable_truncation(max_len)
-            tok.enable_padding()
-            sess = onnxruntime.InferenceSession(model_path)
-            names = {i.name for i in sess.get_inputs()}
-            out = []
-            values = texts.fillna("").tolist()
-            for i in range(0, len(values), bs):
-                batch = tok.encode_batch(values[i:i + bs])
-                feed = {"input_ids": np.asarray([b.ids for b in batch], np.int64)}
-                if "attention_mask" in names:
-                    feed["attention_mask"] = np.asarray([b.attention_mask for b in batch], np.int64)
-                hidden = sess.run(None, feed)[0]
-                out.extend(hidden[:, 0, :].astype(np.float32))
-            return pd.Series(out, dtype=object)
-
-        return df.withColumn(out_col, enc(F.col(text_col)))
+        """Adds the text as an array of floats."""
+        out = self.vectors(df, text_col, "__vec", field)
+        return out.withColumn(out_col, vector_to_array("__vec", "float32")).drop("__vec")
 
     def to_dict(self) -> dict:
-        return {"kind": "onnx", "model_path": self.model_path, "tokenizer_path": self.tokenizer_path,
-                "max_length": self.max_length, "batch_size": self.batch_size}
+        return {"kind": "hashing", "num_features": self.num_features, "idf": self.idf}
 
 
-def encoder_from_dict(d: dict):
-    if d.get("kind") == "onnx":
-        return OnnxTextEncoder(d["model_path"], d["tokenizer_path"], d["max_length"], d["batch_size"])
-    return HashingTextEncoder(d.get("num_features", 1024), d.get("idf"))
+def encoder_from_dict(d: dict) -> HashingTextEncoder:
+    return HashingTextEncoder(d["num_features"], d["idf"])
 
 
 def encode_texts(df: DataFrame, encoder, keep: list[str]) -> DataFrame:
@@ -169,26 +123,13 @@ class FeatureModel:
             state: dict = {"k": k, "price": scaler.to_dict(), "vocab": vocab, "encoder": encoder.to_dict()}
             if vocab:
                 pres = attr.with_presence(src.select("details"), vocab, "p", dtype="double")
-                xtx, sums, n = linalg.gram(pres, "p", len(vocab))[""]
+                xtx, sums, n = linalg.gram(pres, "p")
                 comps = linalg.sparse_pca_components(xtx, sums, n, k, alpha)
                 state["pca_mean"] = (sums / max(n, 1)).tolist()
                 state["pca_proj"] = linalg.ridge_projection(comps).tolist()
-            enc = src.select(*fields)
-            for field in fields:
-                enc = encoder.encode(enc, field, f"{field}_vec", field)
-            long = None
-            for field in fields:
-                part = enc.select(F.lit(field).alias("field"), F.col(f"{field}_vec").alias("v"))
-                long = part if long is None else long.unionByName(part)
-            if isinstance(encoder, HashingTextEncoder):
-                width = encoder.num_features
-            else:
-                width = len(enc.select(f"{fields[0]}_vec").first()[0])
-            grams = linalg.gram(long.select("field", F.col("v").cast("array<double>").alias("v")), "v", width,
-                                "field")
             state["svd"] = {}
             for field in fields:
-                xtx, _, n = grams.get(field, (np.zeros((width, width)), None, 0))
+                xtx, _, n = linalg.gram(encoder.vectors(src.select(field), field, "v"), "v")
                 state["svd"][field] = linalg.top_right_singular_vectors(xtx, n, k).tolist()
         finally:
             src.unpersist()
@@ -209,10 +150,10 @@ class FeatureModel:
         x = x.withColumn("__details", details)
         parts = []
         for field, _ in TEXT_FIELDS:
-            x = encoder.encode(x, field, f"__{field}_vec", field)
+            x = encoder.vectors(x, field, f"__{field}_vec", field)
             v = np.asarray(s["svd"][field])
-            mat = v.T if v.size else np.zeros((encoder_width(encoder, x, field), 0))
-            parts.append(linalg.project(f"__{field}_vec", mat, None, k))
+            matrix = v.T if v.size else np.zeros((encoder.num_features, 0))
+            parts.append(linalg.project_sparse(f"__{field}_vec", matrix, k))
         price = F.array(F.coalesce(F.col("__price"), F.lit(float("nan")).cast("float")))
         feats = F.concat(price, F.col("__details"), *parts)
         return x.select(*keep, feats.alias("features"))
@@ -225,12 +166,6 @@ class FeatureModel:
         return FeatureModel(json.loads(text))
 
 
-def encoder_width(encoder, df: DataFrame, field: str) -> int:
-    if isinstance(encoder, HashingTextEncoder):
-        return encoder.num_features
-    return len(df.select(f"__{field}_vec").first()[0])
-
-
 def wide_features(df: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
     """One column per model input (null for a missing price), in a single projection."""
     cols = [F.col("features")[i].alias(n) for i, n in enumerate(names)]

@@ -3,14 +3,18 @@
 Both reductions used by the feature job depend on the data only through X'X (and the
 column sums): a truncated SVD without centring (right singular vectors are the
 eigenvectors of X'X) and sparse PCA (its loadings depend on the centred Gram matrix).
-Each partition computes its partial X'X with NumPy; Spark sums the partials row by row,
-so the driver receives a width x width matrix whatever the number of rows.
+The driver receives a width x width matrix whatever the number of rows.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,60 +22,18 @@ from pyspark.sql import types as T
 from shelfsort.session import ship_package
 
 
-def _stack(values, width: int) -> np.ndarray:
-    rows = [np.asarray(v, np.float64) for v in values if v is not None]
-    if not rows:
-        return np.zeros((0, width))
-    return np.vstack(rows)
+def gram(df: DataFrame, col: str) -> tuple[np.ndarray, np.ndarray, int]:
+    """X'X, column sums and row count over the non-null vectors or arrays of doubles in ``col``.
 
-
-def gram(df: DataFrame, col: str, width: int, group: str | None = None, block_rows: int = 128) -> dict:
-    """{group: (X'X, column sums, row count)} over the non-null arrays in ``col``.
-
-    Each partition emits its partial X'X cut into blocks of ``block_rows`` matrix rows;
-    Spark groups the partials by (group, block) and sums each block in one Arrow batch,
-    so the driver receives width x width numbers per group whatever the row count.
+    Spark sums the partial matrices of the partitions in a tree; sparse vectors stay sparse.
     """
-    ship_package(df.sparkSession)
-    gcol = F.col(group).cast("string") if group else F.lit("")
-    src = df.select(gcol.alias("g"), F.col(col).alias("x")).where(F.col("x").isNotNull())
-    nblocks = max(1, -(-width // block_rows))
-
-    def partial(batches):
-        acc: dict = {}
-        for pdf in batches:
-            for g, sub in pdf.groupby("g", sort=False):
-                x = _stack(sub["x"], width)
-                a = acc.setdefault(g, [np.zeros((width, width)), np.zeros(width), 0])
-                a[0] += x.T @ x
-                a[1] += x.sum(0)
-                a[2] += x.shape[0]
-        for g, (m, s, n) in acc.items():
-            blocks = [m[b * block_rows:(b + 1) * block_rows].tobytes() for b in range(nblocks)]
-            yield pd.DataFrame({"g": [g] * (nblocks + 1), "b": np.arange(nblocks + 1, dtype=np.int32),
-                                "m": blocks + [s.tobytes()], "n": [n] * (nblocks + 1)})
-
-    def total(pdf):
-        acc = None
-        for blob in pdf["m"]:
-            v = np.frombuffer(blob, np.float64)
-            acc = v.copy() if acc is None else acc + v
-        return pd.DataFrame({"g": [pdf["g"].iloc[0]], "b": [int(pdf["b"].iloc[0])], "m": [acc.tobytes()],
-                             "n": [int(pdf["n"].sum())]})
-
-    schema = "g string, b int, m binary, n long"
-    rows = (src.mapInPandas(partial, schema).groupBy("g", "b").applyInPandas(total, schema).collect())
-    out: dict = {}
-    for r in rows:
-        m, s, n = out.setdefault(r["g"], [np.zeros((width, width)), np.zeros(width), 0])
-        v = np.frombuffer(r["m"], np.float64)
-        if r["b"] == nblocks:
-            out[r["g"]][1] = v.copy()
-            out[r["g"]][2] = r["n"]
-        else:
-            lo = r["b"] * block_rows
-            m[lo:lo + v.size // width] = v.reshape(-1, width)
-    return {g: (m, s, n) for g, (m, s, n) in out.items()}
+    vector = F.col(col) if isinstance(df.schema[col].dataType, VectorUDT) else array_to_vector(F.col(col))
+    x = df.where(F.col(col).isNotNull()).select(vector.alias("x"))
+    found = x.select(Summarizer.metrics("count", "sum").summary(F.col("x")).alias("s")).first()["s"]
+    if found is None or not found["count"]:
+        return np.zeros((0, 0)), np.zeros(0), 0
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(x, "x")).computeGramianMatrix()
+    return matrix.toArray(), found["sum"].toArray(), int(found["count"])
 
 
 def sign_fix(v: np.ndarray) -> np.ndarray:
@@ -198,3 +160,23 @@ def project(col: Column | str, matrix: np.ndarray, mean: np.ndarray | None = Non
 
     c = F.col(col) if isinstance(col, str) else col
     return _proj(c)
+
+
+def project_sparse(vector: str, matrix: np.ndarray, out_width: int) -> Column:
+    """array<float> of x @ matrix for a column of sparse vectors, padded with zeros.
+
+    Only positions and values that aren't zero go to Python.
+    """
+    padded = np.zeros((matrix.shape[0], out_width))
+    padded[:, : matrix.shape[1]] = matrix
+
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def _proj(positions: pd.Series, values: pd.Series) -> pd.Series:
+        out = np.zeros((len(positions), out_width))
+        for i, (at, v) in enumerate(zip(positions, values)):
+            if len(at):
+                out[i] = v @ padded[at]
+        return pd.Series(list(out.astype(np.float32)), dtype=object)
+
+    parts = F.unwrap_udt(F.col(vector))
+    return _proj(parts["indices"], parts["values"])

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsort.functions.scores import argmax, top_k_hit
-from shelfsort.session import bounded_broadcast
 
 
 def with_prediction(scores: DataFrame, proba: str = "proba") -> DataFrame:
@@ -57,7 +56,7 @@ def class_scores(cells: DataFrame) -> DataFrame:
 
 def per_class_report(cells: DataFrame, labels: DataFrame) -> DataFrame:
     """Named observed classes with precision, recall, F1, support; accuracy equals recall."""
-    lab = bounded_broadcast(labels.select("class_id", "class_name"))
+    lab = labels.select("class_id", "class_name")
     s = class_scores(cells).join(lab, "class_id", "inner")
     return (s.select("class_id", "class_name", "precision", "recall", "f1_score", "support",
                      F.col("recall").alias("accuracy"))
@@ -99,7 +98,7 @@ def top_k(scored: DataFrame, ks: tuple[int, ...] = (3, 5)) -> DataFrame:
 
 
 def name_or_unknown(labels: DataFrame, id_col: str, name_col: str, df: DataFrame) -> DataFrame:
-    lab = bounded_broadcast(labels.select(F.col("class_id").alias(id_col), F.col("class_name").alias("__n")))
+    lab = labels.select(F.col("class_id").alias(id_col), F.col("class_name").alias("__n"))
     return (df.join(lab, id_col, "left")
             .withColumn(name_col, F.coalesce(F.col("__n"),
                                              F.concat(F.lit("Unknown-"), F.col(id_col).cast("string"))))

@@ -17,7 +17,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsort.session import bounded_broadcast
 
 HASH_PREFIX = 3  # 4096 buckets per class
 
@@ -48,8 +47,7 @@ def class_counts(df: DataFrame, label: str) -> dict[str, int]:
     return {r[0]: r[1] for r in df.groupBy(label).count().collect()}
 
 
-def rank_within_class(df: DataFrame, label: str, key: str, seed: int, salt: str,
-                      num_classes: int | None = None) -> DataFrame:
+def rank_within_class(df: DataFrame, label: str, key: str, seed: int, salt: str) -> DataFrame:
     """Adds ``__rank`` (1-based, hash order) per class, ranking only inside hash buckets."""
     h = draw_hash(key, seed, salt)
     x = df.withColumn("__h", h).withColumn("__b", F.substring("__h", 1, HASH_PREFIX))
@@ -59,9 +57,7 @@ def rank_within_class(df: DataFrame, label: str, key: str, seed: int, salt: str,
     w = Window.partitionBy(label).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = bucket_counts.select(label, "__b", F.coalesce(F.sum("__bc").over(w), F.lit(0)).alias("__off"))
     inner = Window.partitionBy(label, "__b").orderBy("__h", key)
-    # At most classes x 4096 rows: broadcast when the class count keeps that small.
-    bound = None if num_classes is None else num_classes * 16 ** HASH_PREFIX
-    ranked = x.join(bounded_broadcast(offsets, known_rows=bound), [label, "__b"], "inner")
+    ranked = x.join(offsets, [label, "__b"], "inner")
     return ranked.withColumn("__rank", F.col("__off") + F.row_number().over(inner)).drop("__off", "__b")
 
 
@@ -74,8 +70,8 @@ def stratified_draw(df: DataFrame, label: str, key: str, m: int, seed: int, salt
     """Adds boolean ``__drawn``: exactly the per-class quotas of an m-row draw."""
     counts = counts if counts is not None else class_counts(df, label)
     q = quotas(counts, m)
-    qt = bounded_broadcast(quota_table(df.sparkSession, q, label), known_rows=len(q))  # one row per class
-    ranked = rank_within_class(df, label, key, seed, salt, len(counts))
+    qt = quota_table(df.sparkSession, q, label)  # one row per class
+    ranked = rank_within_class(df, label, key, seed, salt)
     return (ranked.join(qt, label, "left")
             .withColumn("__drawn", F.col("__rank") <= F.coalesce(F.col("__quota"), F.lit(0)))
             .drop("__quota", "__rank", "__h"))
@@ -119,7 +115,7 @@ def subsample(df: DataFrame, label: str, key: str, n: int, seed: int = 42,
 def assign_folds(df: DataFrame, label: str, key: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Adds ``fold`` in 0..k-1: within a class sizes differ by at most one, and the
     extra rows go to the lowest-numbered folds."""
-    ranked = rank_within_class(df, label, key, seed, "fold", len(class_counts(df, label)))
+    ranked = rank_within_class(df, label, key, seed, "fold")
     return ranked.withColumn("fold", ((F.col("__rank") - 1) % k).cast("int")).drop("__rank", "__h")
 
 

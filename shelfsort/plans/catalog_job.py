@@ -19,7 +19,7 @@ from shelfsort.operators import importance as imp
 from shelfsort.operators import metrics as met
 from shelfsort.operators.shap import shap_values
 from shelfsort.plans import modeling
-from shelfsort.session import path_exists, read_text, work_path, write_text
+from shelfsort.session import cut_lineage, path_exists, read_text, work_path, write_text
 from shelfsort.sources import runs as runlog
 from shelfsort.sources.tables import (FEED_SCHEMA, SCORING_SCHEMA, read_records, table_path, write_table)
 
@@ -64,10 +64,12 @@ def features_stage(spark: SparkSession, work: str) -> None:
     """Split the current labelled products, fit transforms on non-test rows, write inputs."""
     feed = spark.read.schema(FEED_SCHEMA).parquet(f"{work}/ingest/labelled")
     labels = spark.read.parquet(f"{work}/ingest/labels")
-    pop = catalog.labelled_population(feed, labels)
+    pop = catalog.labelled_population(feed.select("product_id", "category", "received_at", "listed_at"), labels)
+    pop = cut_lineage(pop.select("product_id", "category", "class_id"))
     split = sampling.train_val_test(pop.select("product_id", "category"), "category", "product_id",
                                     seed=modeling.SEED)
-    data = pop.join(split.select("product_id", "split"), "product_id").persist()
+    drawn = cut_lineage(split.select("product_id", "split").join(pop.select("product_id", "class_id"), "product_id"))
+    data = catalog.latest_per_key(feed).join(drawn, "product_id").persist()
     fm = feat.FeatureModel.fit(data.where(F.col("split") != "test"))
     write_text(spark, f"{work}/features/transforms.json", fm.to_json())
     x = fm.transform(data, ["product_id", "class_id", "split"])
@@ -82,11 +84,9 @@ def train_stage(spark: SparkSession, work: str, params: dict | None = None) -> N
     fm = feat.FeatureModel.from_json(read_text(spark, f"{work}/features/transforms.json"))
     labels = spark.read.parquet(f"{work}/ingest/labels")
     x = spark.read.parquet(f"{work}/features/table").withColumn("role", F.col("split"))
-    n = x.count()
-    x = x.repartition(modeling.training_partitions(spark, n), "product_id").persist()
-    p = boost.BoostParams(**(params or modeling.FINAL_PARAMS))
-    model, history = boost.train(x.where(F.col("role") != "test"), p, modeling.num_classes(labels),
-                                 fm.names, label="class_id")
+    params = params or modeling.FINAL_PARAMS
+    fitted = x.where(F.col("role") != "test")
+    model, history = modeling.boosted(fitted, fitted.count(), params, modeling.num_classes(labels), fm.names)
     name, when = modeling.new_run_name(spark, store)
     folder = f"{store}/{name[:-4]}"
     modeling.save_bundle(spark, folder, modeling.Bundle(fm, model, labels))
@@ -94,12 +94,11 @@ def train_stage(spark: SparkSession, work: str, params: dict | None = None) -> N
     write_table(holdout.select("product_id", F.col("class_id").alias("y_test"), "y_pred", "proba"),
                 f"{work}/train/holdout_predictions")
     best_err = min((e for _, e in history), default=None)
-    setting = {k: getattr(p, k) for k, _ in runlog.PARAM_TYPES}
+    setting = {k: getattr(boost.BoostParams(**params), k) for k, _ in runlog.PARAM_TYPES}
     record = runlog.make_run_record(spark, name, setting, None if best_err is None else 1 - best_err,
                                     {k: [v] for k, v in setting.items()},
                                     x.where(F.col("role") == "train").count(), when)
     runlog.append_run(record, modeling.runs_path(store))
-    x.unpersist()
     _mark(spark, work, "train")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfsort.operators import importance as imp
 from shelfsort.operators import metrics as met
-from shelfsort.session import bounded_broadcast, work_path
+from shelfsort.session import work_path
 from shelfsort.sources.tables import read_table, write_table
 
 
@@ -43,8 +43,8 @@ PREDICT_CLASS_SQL = f"SELECT product_id, {_PRED} AS y_pred FROM holdout_scores"
 def decode_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     lab = labels(spark, tables_dir)
     s = scored(spark, tables_dir).select("product_id", "y_test", "y_pred")
-    t = bounded_broadcast(lab.select(F.col("class_id").alias("y_test"), F.col("class_name").alias("true_name")))
-    p = bounded_broadcast(lab.select(F.col("class_id").alias("y_pred"), F.col("class_name").alias("predicted_name")))
+    t = lab.select(F.col("class_id").alias("y_test"), F.col("class_name").alias("true_name"))
+    p = lab.select(F.col("class_id").alias("y_pred"), F.col("class_name").alias("predicted_name"))
     return (s.join(t, "y_test", "left").join(p, "y_pred", "left")
             .select("product_id", "y_test", "y_pred", "true_name", "predicted_name"))
 

@@ -25,7 +25,7 @@ from shelfsort.operators import features as feat
 from shelfsort.operators import linalg
 from shelfsort.operators.shap import shap_values
 from shelfsort.plans import splits
-from shelfsort.session import (bounded_broadcast, checkpoint_dir, cut_lineage, path_exists, read_text, ship_package,
+from shelfsort.session import (checkpoint_dir, cut_lineage, path_exists, read_text, ship_package,
                                work_path, write_text)
 from shelfsort.sources import labels as labelio
 from shelfsort.sources import runs as runlog
@@ -33,6 +33,10 @@ from shelfsort.sources.tables import read_table, table_state, write_csv, write_t
 
 SEED = 42
 
+#: Boosting passes over its rows in every round, so it takes a sample of about this many products at most.
+FIT_PRODUCTS = 1_000_000
+PRODUCTS_PER_PARTITION = 2_500
+
 # Settings of the final classifier: early stopping on the validation split picks the
 # number of rounds.
 FINAL_PARAMS = dict(n_estimators=200, max_depth=4, learning_rate=0.3, min_child_weight=1.0, gamma=0.0,
@@ -57,11 +61,29 @@ def split_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.latest_per_key(read_table(spark, tables_dir, "product_feed")).join(split, "product_id")
 
 
-def training_partitions(spark: SparkSession, rows: int, rows_per_partition: int = 5000) -> int:
-    """Partitions for boosting: every partition sends one histogram per open node per
-    level, so there are at most as many as task slots (histogram all-reduce volume grows
-    with partitions, not rows), and fewer for small inputs."""
-    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_partition)))
+def boosted(x: DataFrame, products: int, params: dict, num_class: int, names: list[str]
+            ) -> tuple[boost.BoostedModel, list[tuple[int, float]]]:
+    """Trees for feature rows with a role, of which there are ``products``.
+
+    At most about FIT_PRODUCTS of them, drawn by a hash of their ids, are fitted on.
+    """
+    share = min(1.0, FIT_PRODUCTS / max(1, products))
+    drawn = x.where(F.pmod(F.xxhash64("product_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    parts = max(1, math.ceil(products * share / PRODUCTS_PER_PARTITION))
+    return boost.train(drawn.repartition(parts, "product_id"), boost.BoostParams(**params), num_class, names, label="class_id")
+
+
+def fit_bundle(spark: SparkSession, data: DataFrame, labels: DataFrame) -> "Bundle":
+    """The final classifier's recipe, transforms included, on records with product_id and class_id only.
+
+    A fifth of them, drawn by a hash of their ids, tells when to stop.
+    """
+    fm = feat.FeatureModel.fit(data)
+    role = F.when(F.pmod(F.xxhash64("product_id", F.lit("stop")), F.lit(5)) == 0, "validation").otherwise("train")
+    x = fm.transform(data, ["product_id", "class_id"]).withColumn("role", role).persist()
+    model, _ = boosted(x, x.count(), FINAL_PARAMS, num_classes(labels), fm.names)
+    x.unpersist()
+    return Bundle(fm, model, labels)
 
 
 def num_classes(labels: DataFrame) -> int:
@@ -152,10 +174,10 @@ def fit_classifier(spark: SparkSession, tables_dir: str, store: str | None = Non
     fm = feat.FeatureModel.fit(data.where(F.col("split") != "test"))
     x = fm.transform(data, ["product_id", "class_id", "split"])
     x = x.withColumn("role", F.col("split"))
-    n = data.count()
-    x = x.repartition(training_partitions(spark, n), "product_id").persist()
-    p = boost.BoostParams(**(params or FINAL_PARAMS))
-    model, history = boost.train(x.where(F.col("role") != "test"), p, K, fm.names, label="class_id")
+    x = x.persist()
+    params = params or FINAL_PARAMS
+    fitted = x.where(F.col("role") != "test")
+    model, history = boosted(fitted, fitted.count(), params, K, fm.names)
     name, when = new_run_name(spark, store)
     folder = f"{store}/{name[:-4]}"
     save_bundle(spark, folder, Bundle(fm, model, labels))
@@ -165,7 +187,7 @@ def fit_classifier(spark: SparkSession, tables_dir: str, store: str | None = Non
     write_table(holdout, f"{folder}/holdout_predictions")
     write_table(x.where(F.col("role") == "test").select("product_id", "features"), f"{folder}/holdout_features")
     best_err = min((e for _, e in history), default=None)
-    setting = {k: v for k, v in asdict(p).items() if k in
+    setting = {k: v for k, v in asdict(boost.BoostParams(**params)).items() if k in
                ("n_estimators", "max_depth", "learning_rate", "min_child_weight", "gamma", "subsample",
                 "colsample_bytree")}
     record = runlog.make_run_record(spark, name, setting, None if best_err is None else 1.0 - best_err,
@@ -191,8 +213,8 @@ def early_stopped_fit(spark: SparkSession, tables_dir: str, store: str | None =
     fm = feat.FeatureModel.fit(data.where(F.col("split") != "test"))
     x = (fm.transform(data.where(F.col("split") != "test"), ["product_id", "class_id", "split"])
          .withColumn("role", F.col("split")))
-    x = x.repartition(training_partitions(spark, data.count()), "product_id").persist()
-    model, history = boost.train(x, boost.BoostParams(**EARLY_STOP_PARAMS), K, fm.names, label="class_id")
+    x = x.persist()
+    model, history = boosted(x, x.count(), EARLY_STOP_PARAMS, K, fm.names)
     store = store or work_path(spark, "early_stopped_model")
     name, _ = new_run_name(spark, store)
     save_bundle(spark, f"{store}/{name[:-4]}", Bundle(fm, model, labels))
@@ -214,8 +236,8 @@ def score_records(spark: SparkSession, records: DataFrame, bundle: Bundle) -> Da
     scored = boost.predict(x, bundle.booster, keep=["product_id"])
     if bundle.labels is None:
         return scored.select("product_id", "y_pred", "proba")
-    names = bounded_broadcast(bundle.labels.select(F.col("class_id").alias("y_pred"),
-                                             F.col("class_name").alias("category")))  # one row per class
+    names = bundle.labels.select(F.col("class_id").alias("y_pred"),
+                                             F.col("class_name").alias("category"))  # one row per class
     return (scored.join(names, "y_pred", "left")
             .select("product_id", "category", "y_pred", "proba"))
 
@@ -289,7 +311,7 @@ def attribute_sparse_pca(spark: SparkSession, tables_dir: str, k: int = 50, alph
     if not vocab:
         return pres.select("product_id", "received_at",
                            F.array_repeat(F.lit(0.0).cast("float"), k).alias("components"))
-    xtx, sums, n = linalg.gram(pres, "p", len(vocab))[""]
+    xtx, sums, n = linalg.gram(pres, "p")
     comps = linalg.sparse_pca_components(xtx, sums, n, k, alpha)
     proj = linalg.ridge_projection(comps)
     return pres.select("product_id", "received_at",
@@ -298,13 +320,12 @@ def attribute_sparse_pca(spark: SparkSession, tables_dir: str, k: int = 50, alph
 
 def fit_embedding_svd(embeddings: DataFrame, k: int = 50) -> dict:
     """Per field: the top right singular vectors (k x width) of its non-null embeddings."""
-    first = embeddings.where(F.col("embedding").isNotNull()).select(F.size("embedding")).first()
-    width = int(first[0]) if first else 0
-    if width == 0:
-        return {}
-    grams = linalg.gram(embeddings.select("field", F.col("embedding").cast("array<double>").alias("e")),
-                        "e", width, "field")
-    return {f: linalg.top_right_singular_vectors(m, n, k) for f, (m, _, n) in grams.items()}
+    known = embeddings.select("field", F.col("embedding").cast("array<double>").alias("e")).where("e IS NOT NULL")
+    vectors = {}
+    for (field,) in known.select("field").distinct().collect():
+        xtx, _, n = linalg.gram(known.where(F.col("field") == field), "e")
+        vectors[field] = linalg.top_right_singular_vectors(xtx, n, k)
+    return vectors
 
 
 def embedding_svd(spark: SparkSession, tables_dir: str, k: int = 50, out_dir: str | None = None) -> DataFrame:
@@ -312,7 +333,7 @@ def embedding_svd(spark: SparkSession, tables_dir: str, k: int = 50, out_dir: st
 
     Every row stays; rows without an embedding get null components.
     """
-    emb =read_table(spark, tables_dir, "text_embeddings")
+    emb = read_table(spark, tables_dir, "text_embeddings")
     vectors = fit_embedding_svd(emb, k)
     out = out_dir or work_path(spark, "embedding_svd")
     write_text(spark, f"{out}/vectors.json", json.dumps({f: v.tolist() for f, v in vectors.items()}))
@@ -337,7 +358,7 @@ def feature_table_assembly(spark: SparkSession, tables_dir: str, k: int = 50) ->
         feed.select("product_id", "received_at", "category", "details", scaler.column("price").alias("__price")),
         vocab, "__p", dtype="double").drop("details")
     if vocab:
-        xtx, sums, n = linalg.gram(base, "__p", len(vocab))[""]
+        xtx, sums, n = linalg.gram(base, "__p")
         proj = linalg.ridge_projection(linalg.sparse_pca_components(xtx, sums, n, k))
         details = linalg.project("__p", proj, sums / max(n, 1), k)
     else:

@@ -139,16 +139,3 @@ def ship_package(spark: SparkSession) -> None:
         out.close()
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000, known_rows: int | None = None) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked against ``max_rows`` first.
-
-    ``known_rows`` is an upper bound known without running anything (for example
-    classes x buckets); otherwise the rows are counted. Dictionary-sized tables pass the
-    check; anything larger is left to the planner (shuffle join, or adaptive broadcast).
-    """
-    from pyspark.sql import functions as F
-
-    n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -9,9 +9,8 @@ def test_gram_and_svd_match_numpy(spark):
     x = rng.normal(size=(300, 12)) @ np.diag(np.linspace(3, 0.2, 12))
     rows = [(("a" if i % 2 else "b"), [float(v) for v in r]) for i, r in enumerate(x)]
     df = spark.createDataFrame(rows + [("a", None)], "g string, v array<double>").repartition(4)
-    grams = linalg.gram(df, "v", 12, "g")
     xa = x[1::2]
-    m, s, n = grams["a"]
+    m, s, n = linalg.gram(df.where("g = 'a'"), "v")
     assert n == len(xa)
     assert np.allclose(m, xa.T @ xa) and np.allclose(s, xa.sum(0))
     v = linalg.top_right_singular_vectors(m, n, 5)
