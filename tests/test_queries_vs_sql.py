@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from shelfsort.plans import evaluation, profiling, review, runs, splits, streams
+from shelfsort.plans import evaluation, profiling, review, runs, splits, streams, upkeep
 
 TABLES = ["product_feed", "scoring_feed", "category_labels", "holdout_scores", "text_embeddings",
           "attributions", "model_runs"]
@@ -72,6 +72,7 @@ CASES = {
     "calibration_report": (evaluation.calibration_report, evaluation.CALIBRATION_REPORT_SQL),
     "auto_accept_curve": (review.auto_accept_curve, review.AUTO_ACCEPT_CURVE_SQL),
     "error_review": (review.error_review, review.ERROR_REVIEW_SQL),
+    "scoring_drift": (upkeep.scoring_drift, upkeep.SCORING_DRIFT_SQL),
 }
 
 
