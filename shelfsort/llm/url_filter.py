@@ -23,6 +23,8 @@ ROUNDS = 10
 DAMPING = 0.85
 #: A host is blocked from this share of distrust in all its trust and distrust on.
 BLOCK_SHARE = 0.5
+#: One host may hold a large share of all pages, so each host's pages get their verdict in so many parts.
+PARTS = 16
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -112,7 +114,10 @@ def judge_pages(pages: DataFrame, rules: list[Rule], block_share: float = BLOCK_
     ranks = page_rank(directed, seeds).groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "block", F.col("rank")).otherwise(0.0)).alias("distrust"), F.sum("rank").alias("both")
     )
-    blocked = ranks.where(F.col("distrust") >= block_share * F.col("both")).select("host", F.lit("block").alias("by_host"))
-    return ruled.drop("html").join(blocked, "host", "left").select(
+    blocked = ranks.where(F.col("distrust") >= block_share * F.col("both")).select(
+        "host", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"), F.lit("block").alias("by_host")
+    )
+    parted = ruled.drop("html").withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(PARTS)).cast("int"))
+    return parted.join(blocked, ["host", "part"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("by_rule", "by_host", F.lit("allow")).alias("verdict")
     )
