@@ -18,11 +18,12 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsort.session import ship_package
+from shelfsort.session import cut_lineage, ship_package
 
-#: Each label is learned from about this many rows, drawn by a hash of the key, and at most so many characters of each.
+#: Each label is learned from about this many rows, drawn by a hash of the key.
 ROWS_PER_LABEL = 3_000
-LEARNED_CHARS = 20_000
+#: Its dictionary is built from about this many pieces of their texts, drawn from all over them.
+PIECES_PER_LABEL = 20_000
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 
@@ -40,16 +41,18 @@ class QualityModel:
 
     def score(self, text: Column) -> Column:
         """Probability, 0 to 1, that the text is good; null and empty texts get the offset's."""
-        model = self
+        odds = F.lit(self.slope) * _gains(self.good, self.bad, text) + F.lit(self.offset)
+        return 1 / (1 + F.exp(-odds))
 
-        @F.pandas_udf("double")
-        def score_quality(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            compressors = _compressors(model.good, model.bad)
-            for texts in batches:
-                gains = np.array([_gain(t, compressors) for t in texts], "float64")
-                yield pd.Series(_sigmoid(model.slope * gains + model.offset))
 
-        return score_quality(text)
+def _gains(good: bytes, bad: bytes, text: Column) -> Column:
+    @F.pandas_udf("double")
+    def gains(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        compressors = _compressors(good, bad)
+        for texts in batches:
+            yield pd.Series([_gain(t, compressors) for t in texts], dtype="float64")
+
+    return gains(text)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -86,9 +89,8 @@ def _gain(text: str | None, compressors: list[zstandard.ZstdCompressor]) -> floa
     return (bad - good) / (bad + good)
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
+def _dictionary(pieces: list[bytes]) -> bytes:
     """A dictionary for texts like these; their plain text if there are too few to train one."""
-    pieces = [t[i : i + _PIECE] for t in texts for i in range(0, len(t), _PIECE)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     except zstandard.ZstdError:
@@ -109,7 +111,23 @@ def _calibrate(gains: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
-def learn_quality(documents: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> QualityModel:
+def _draw(*keys: Column | str) -> Column:
+    """An even number from 0 to 1 that depends on the keys alone."""
+    return F.pmod(F.xxhash64(*keys), F.lit(1_000_000)) / 1e6
+
+
+def _share(rows: DataFrame, wanted: int) -> Column:
+    """The share of each label's rows that makes about as many as wanted."""
+    counts = {r["good"]: r["count"] for r in rows.groupBy("good").count().collect()}
+    return F.when(F.col("good") == 1, wanted / counts.get(1, wanted)).otherwise(wanted / counts.get(0, wanted))
+
+
+def learn_quality(
+    documents: DataFrame,
+    labels: DataFrame,
+    rows_per_label: int = ROWS_PER_LABEL,
+    pieces_per_label: int = PIECES_PER_LABEL,
+) -> QualityModel:
     """Learn from the text of documents (doc_id, text) with labels (doc_id, quality), 1 good and 0 bad.
 
     Labels are drawn evenly by a hash of doc_id. Two of three build the dictionaries, the
@@ -118,19 +136,20 @@ def learn_quality(documents: DataFrame, labels: DataFrame, rows_per_label: int =
     """
     ship_package(documents.sparkSession)
     known = labels.select("doc_id", F.col("quality").cast("int").alias("good")).where("good IN (0, 1)")
-    share = {r["good"]: rows_per_label / r["count"] for r in known.groupBy("good").count().collect()}
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
-    wanted = F.when(F.col("good") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0))
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(3)).alias("part")
     # The draw bounds these rows, whatever the size of the corpus.
-    drawn = F.broadcast(known.where(draw < wanted).select("doc_id", "good", part))
-    texts = documents.select("doc_id", F.substring("text", 1, LEARNED_CHARS).alias("text")).where("text != ''")
-    drawn = texts.join(drawn, "doc_id").select("good", "text", "part")
-    sample = sorted((r["good"], r["text"], r["part"]) for r in drawn.collect())
-    made = [_dictionary([t.encode() for good, t, part in sample if good == label and part]) for label in (1, 0)]
-    held = [(good, t) for good, t, part in sample if not part] or [(good, t) for good, t, _ in sample]
+    drawn = F.broadcast(known.where(_draw("doc_id") < _share(known, rows_per_label)).select("doc_id", "good", part))
+    texts = cut_lineage(documents.select("doc_id", "text").where("text != ''").join(drawn, "doc_id"))
+
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0))
+    pieces = texts.where("part != 0").select("doc_id", "good", F.posexplode(cut).alias("place", "piece"))
+    taken = pieces.where(_draw("doc_id", "place", F.lit("piece")) < _share(pieces, pieces_per_label))
+    sample = sorted((r["good"], r["piece"]) for r in taken.select("good", "piece").collect())
+    made = [_dictionary([piece.encode() for good, piece in sample if good == label]) for label in (1, 0)]
+
+    gains = texts.select("part", "good", _gains(*made, F.col("text")).alias("gain"))
+    held = sorted(tuple(r) for r in gains.where("part = 0").select("gain", "good").collect())
+    held = held or sorted(tuple(r) for r in gains.select("gain", "good").collect())
     if not held:
         return QualityModel(*made, 0.0, 0.0)
-    compressors = _compressors(*made)
-    gains = np.array([_gain(t, compressors) for _, t in held])
-    return QualityModel(*made, *_calibrate(gains, np.array([good for good, _ in held], "float64")))
+    return QualityModel(*made, *_calibrate(*np.array(held, "float64").T))
