@@ -160,43 +160,50 @@ def trained_bundle(spark: SparkSession, tables_dir: str, store: str | None = Non
 
 # --- training -----------------------------------------------------------------------------
 
-def fit_classifier(spark: SparkSession, tables_dir: str, store: str | None = None,
-                   params: dict | None = None) -> tuple[str, DataFrame]:
-    """Fit features on non-test rows, train on 'train', stop early on 'validation'.
-
-    Saves the run (transforms, trees, dictionary) in the store, appends a run record,
-    writes the holdout predictions with their features, and returns (store, holdout).
-    """
-    store = store_for(spark, tables_dir, store)
-    labels = read_table(spark, tables_dir, "category_labels")
-    K = num_classes(labels)
+def training_rows(spark: SparkSession, tables_dir: str) -> tuple[feat.FeatureModel, DataFrame]:
+    """Transforms fitted on non-test products, and the model inputs of all, cached, with their split as role."""
     data = split_population(spark, tables_dir).persist()
     fm = feat.FeatureModel.fit(data.where(F.col("split") != "test"))
-    x = fm.transform(data, ["product_id", "class_id", "split"])
-    x = x.withColumn("role", F.col("split"))
-    x = x.persist()
-    params = params or FINAL_PARAMS
-    fitted = x.where(F.col("role") != "test")
-    model, history = boosted(fitted, fitted.count(), params, K, fm.names)
+    x = fm.transform(data, ["product_id", "class_id", "split"]).withColumnRenamed("split", "role").persist()
+    x.count()
+    data.unpersist()
+    return fm, x
+
+
+def fit_and_save(spark: SparkSession, fm: feat.FeatureModel, x: DataFrame, labels: DataFrame, store: str, params: dict,
+                 grid: dict | None = None, cv_score: float | None = None) -> DataFrame:
+    """Train on role 'train', stop early on 'validation', score 'test'; returns the holdout predictions.
+
+    Saves the run (transforms, trees, dictionary) and the holdout with its features in the store and
+    appends a run record. Without a search, its score is the best accuracy on validation rows.
+    """
+    fitted, test = x.where(F.col("role") != "test"), x.where(F.col("role") == "test")
+    model, history = boosted(fitted, fitted.count(), params, num_classes(labels), fm.names)
     name, when = new_run_name(spark, store)
     folder = f"{store}/{name[:-4]}"
     save_bundle(spark, folder, Bundle(fm, model, labels))
-    holdout = boost.predict(x.where(F.col("role") == "test"), model,
-                            keep=["product_id", "class_id"])
-    holdout = holdout.select("product_id", F.col("class_id").alias("y_test"), "y_pred", "proba")
-    write_table(holdout, f"{folder}/holdout_predictions")
-    write_table(x.where(F.col("role") == "test").select("product_id", "features"), f"{folder}/holdout_features")
-    best_err = min((e for _, e in history), default=None)
-    setting = {k: v for k, v in asdict(boost.BoostParams(**params)).items() if k in
-               ("n_estimators", "max_depth", "learning_rate", "min_child_weight", "gamma", "subsample",
-                "colsample_bytree")}
-    record = runlog.make_run_record(spark, name, setting, None if best_err is None else 1.0 - best_err,
-                                    {k: [v] for k, v in setting.items()},
+    holdout = boost.predict(test, model, keep=["product_id", "class_id"])
+    write_table(holdout.select("product_id", F.col("class_id").alias("y_test"), "y_pred", "proba"),
+                f"{folder}/holdout_predictions")
+    write_table(test.select("product_id", "features"), f"{folder}/holdout_features")
+    if cv_score is None and history:
+        cv_score = 1.0 - min(e for _, e in history)
+    all_params = asdict(boost.BoostParams(**params))
+    setting = {k: all_params[k] for k, _ in runlog.PARAM_TYPES}
+    record = runlog.make_run_record(spark, name, setting, cv_score, grid or {k: [v] for k, v in setting.items()},
                                     x.where(F.col("role") == "train").count(), when)
     runlog.append_run(record, runs_path(store))
+    return spark.read.parquet(f"{folder}/holdout_predictions")
+
+
+def fit_classifier(spark: SparkSession, tables_dir: str, store: str | None = None,
+                   params: dict | None = None) -> tuple[str, DataFrame]:
+    """Fit and save a classifier of the current labelled products; returns (store, holdout predictions)."""
+    store = store_for(spark, tables_dir, store)
+    fm, x = training_rows(spark, tables_dir)
+    holdout = fit_and_save(spark, fm, x, read_table(spark, tables_dir, "category_labels"), store, params or FINAL_PARAMS)
     x.unpersist()
-    data.unpersist()
-    return store, spark.read.parquet(f"{folder}/holdout_predictions")
+    return store, holdout
 
 
 def train_final_classifier(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

@@ -1,10 +1,8 @@
-"""Hyper-parameter search and the full train-and-tune job.
+"""Hyper-parameter search, and the training job that uses it.
 
-The search scores each sampled setting by mean 5-fold cross-validated accuracy on the
-training part of a class-proportional tuning sample; every fold fit is a distributed
-boosting job. With the logged grid (up to 300 rounds of depth-8 trees, 25 settings x 5
-folds) this is the most expensive job of the library, as it is for any boosted-tree
-search of this size.
+The search draws settings from the logged grid and scores each by 5-fold cross-validation on
+a class-proportional sample of products. Training then compares a fixed baseline, the best
+setting on the sample and the best setting on all training products.
 """
 
 from __future__ import annotations
@@ -14,118 +12,100 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsort.operators import boost, sampling
 from shelfsort.operators import features as feat
-from shelfsort.plans import modeling
+from shelfsort.operators import boost, sampling, search
+from shelfsort.plans import modeling, splits
 from shelfsort.plans import runs as runplans
+from shelfsort.session import cut_lineage, work_path
 from shelfsort.sources import runs as runlog
 from shelfsort.sources.runs import PARAM_TYPES
 from shelfsort.sources.tables import read_table
 
 BASELINE = dict(n_estimators=300, max_depth=6, learning_rate=0.05, min_child_weight=5.0, gamma=0.0,
                 subsample=0.9, colsample_bytree=0.8)
+SETTINGS = 25
+#: Products in the tuning sample.
+SAMPLE = 5000
+FOLDS = 5
 
 
-def _accuracy(pred: DataFrame) -> float:
-    return float(pred.agg(F.avg((F.col("y_pred") == F.col("class_id")).cast("double"))).first()[0])
+def tuning_rows(spark: SparkSession, tables_dir: str, n: int = SAMPLE) -> tuple[feat.FeatureModel, DataFrame]:
+    """Transforms and model inputs, cached, of the tuning sample, which has no test products.
 
-
-def tuning_sample(spark: SparkSession, tables_dir: str, n: int = 5000) -> DataFrame:
-    """The tuning sample (never test products) with its own 80/20 split and 5 folds."""
+    The sample has its own split, as ``role``, and folds over all but its own test part.
+    """
     data = modeling.split_population(spark, tables_dir)
-    eligible = data.where(F.col("split") != "test").drop("split")
-    sub = sampling.subsample(eligible, "category", "product_id", n, modeling.SEED)
-    inner = sampling.holdout_split(sub, "category", "product_id", 0.2, modeling.SEED)
-    train = inner.where(F.col("split") == "train")
-    folds = sampling.assign_folds(train.select("product_id", "category"), "category", "product_id", 5,
-                                  modeling.SEED).select("product_id", "fold")
-    return inner.join(folds, "product_id", "left")
-
-
-def cross_validate(x: DataFrame, names: list[str], num_class: int, setting: dict, k: int = 5) -> float:
-    """Mean accuracy over k folds of the rows with a fold number."""
-    accs = []
-    for f in range(k):
-        fold = x.where(F.col("fold").isNotNull()).withColumn(
-            "role", F.when(F.col("fold") == f, "holdout").otherwise("train"))
-        model, _ = boost.train(fold.where(F.col("role") == "train"), boost.BoostParams.from_setting(setting),
-                               num_class, names, label="class_id")
-        accs.append(_accuracy(boost.predict(fold.where(F.col("role") == "holdout"), model,
-                                            keep=["product_id", "class_id"])))
-    return sum(accs) / len(accs)
-
-
-def random_search_cv(spark: SparkSession, tables_dir: str, n_iter: int = 25, n: int = 5000,
+    # Each exact draw counts its rows several times, so it gets a stored table of two columns.
+    drawn = cut_lineage(splits.stratified_subsample(spark, tables_dir, n))
+    parts = cut_lineage(sampling.train_val_test(drawn, "category", "product_id", seed=modeling.SEED))
+    folds = sampling.assign_folds(parts.where("split != 'test'"), "category", "product_id", FOLDS, modeling.SEED)
+    dealt = parts.select("product_id", F.col("split").alias("role")).join(folds.select("product_id", "fold"), "product_id", "left")
+    sample = cut_lineage(data.drop("split").join(cut_lineage(dealt), "product_id")).persist()
+    fm = feat.FeatureModel.fit(sample.where(F.col("role") != "test"))
+    x = fm.transform(sample, ["product_id", "class_id", "role", "fold"]).persist()
+    x.count()
+    sample.unpersist()
+    return fm, x
+
+
+def ranked_settings(spark: SparkSession, x: DataFrame, runs: DataFrame, num_class: int, n_iter: int) -> list[dict]:
+    """The drawn settings with mean_cv_accuracy and rank, best first; ties in grid order."""
+    drawn = [r.asDict() for r in runplans.sample_settings(runs, n_iter).collect()]
+    rows = x.where("fold IS NOT NULL").select("product_id", "class_id", "fold", "features").toPandas()
+    scores = search.cross_validate(spark, rows, drawn, num_class).groupBy("setting").agg(F.avg("accuracy")).collect()
+    mean = dict(tuple(r) for r in scores)
+    order = sorted(range(len(drawn)), key=lambda i: (-mean[i], drawn[i]["grid_index"]))
+    return [{**{k: drawn[i][k] for k, _ in PARAM_TYPES}, "mean_cv_accuracy": mean[i], "rank": rank}
+            for rank, i in enumerate(order, 1)]
+
+
+def random_search_cv(spark: SparkSession, tables_dir: str, n_iter: int = SETTINGS, n: int = SAMPLE,
                      runs_out: str | None = None) -> DataFrame:
-    """Rank sampled settings by mean 5-fold CV accuracy on the tuning sample."""
+    """Sampled settings ranked by mean cross-validated accuracy; appends a run record to ``runs_out``."""
     runs = read_table(spark, tables_dir, "model_runs")
-    settings = [r.asDict() for r in runplans.sample_settings(runs, n_iter).collect()]
-    labels = read_table(spark, tables_dir, "category_labels")
-    K = modeling.num_classes(labels)
-    sample = tuning_sample(spark, tables_dir, n).persist()
-    fm = feat.FeatureModel.fit(sample.where(F.col("split") == "train"))
-    x = fm.transform(sample, ["product_id", "class_id", "split", "fold"]).persist()
-    scored = []
-    for s in settings:
-        setting = {k: s[k] for k, _ in PARAM_TYPES}
-        scored.append((s["grid_index"], setting, cross_validate(x, fm.names, K, setting)))
-    order = sorted(scored, key=lambda t: (-t[2], t[0]))
-    rank = {t[0]: i + 1 for i, t in enumerate(order)}
-    rows = [tuple(st[k] for k, _ in PARAM_TYPES) + (acc, rank[gi]) for gi, st, acc in scored]
-    schema = ", ".join(f"{k} {t}" for k, t in PARAM_TYPES) + ", mean_cv_accuracy double, rank int"
-    result = spark.createDataFrame(rows, schema)
-    if runs_out:
-        best = order[0]
-        record = runlog.make_run_record(spark, runlog.model_file_name(datetime.now(timezone.utc)), best[1],
-                                        best[2], runplans.grid_dict(runs), x.where("fold IS NOT NULL").count())
-        runlog.append_run(record, runs_out)
+    _, x = tuning_rows(spark, tables_dir, n)
+    ranked = ranked_settings(spark, x, runs, modeling.num_classes(read_table(spark, tables_dir, "category_labels")), n_iter)
+    best = ranked[0]
+    now = datetime.now(timezone.utc)
+    record = runlog.make_run_record(spark, runlog.model_file_name(now), {k: best[k] for k, _ in PARAM_TYPES},
+                                    best["mean_cv_accuracy"], runplans.grid_dict(runs), x.where("fold IS NOT NULL").count(), now)
+    runlog.append_run(record, runs_out or work_path(spark, "search_runs"))
     x.unpersist()
-    sample.unpersist()
-    return result
+    columns = [*PARAM_TYPES, ("mean_cv_accuracy", "double"), ("rank", "int")]
+    return spark.createDataFrame([tuple(r[k] for k, _ in columns) for r in ranked], ", ".join(f"{k} {t}" for k, t in columns))
 
 
-def train_and_tune(spark: SparkSession, tables_dir: str, n_iter: int = 25, n: int = 5000,
-                   store: str | None = None) -> DataFrame:
-    """Baseline fit, random search, tuned refit on the sample, final fit; three accuracies."""
-    store = store or modeling.work_path(spark, "model_store")
+def _fit_accuracy(x: DataFrame, params: dict, num_class: int, names: list[str], fitted: str) -> float:
+    """Share of test rows classified right by a model of the ``fitted`` rows."""
+    rows = x.where(fitted)
+    model, _ = modeling.boosted(rows, rows.count(), params, num_class, names)
+    return _accuracy(boost.predict(x.where("role = 'test'"), model, keep=["product_id", "class_id"]), "class_id")
+
+
+def _accuracy(scored: DataFrame, truth: str) -> float:
+    return scored.agg(F.avg((F.col("y_pred") == F.col(truth)).cast("double"))).first()[0]
+
+
+def train_and_tune(spark: SparkSession, tables_dir: str, n_iter: int = SETTINGS, n: int = SAMPLE,
+                   store: str | None = None, baseline: dict | None = None) -> DataFrame:
+    """Test accuracy of the baseline, of the best setting on the tuning sample, and of the final model.
+
+    The final model is saved in ``store`` with its transforms, dictionary and holdout, and logged with
+    the search's best score and grid.
+    """
+    runs = read_table(spark, tables_dir, "model_runs")
     labels = read_table(spark, tables_dir, "category_labels")
-    K = modeling.num_classes(labels)
-    data = modeling.split_population(spark, tables_dir).persist()
-    fm = feat.FeatureModel.fit(data.where(F.col("split") != "test"))
-    x = fm.transform(data, ["product_id", "class_id", "split"]).withColumn("role", F.col("split")).persist()
-    base_model, _ = boost.train(x.where(F.col("role") == "train"), boost.BoostParams(**BASELINE), K, fm.names,
-                                label="class_id")
-    test = x.where(F.col("role") == "test")
-    baseline_acc = _accuracy(boost.predict(test, base_model, keep=["product_id", "class_id"]))
-
-    search = random_search_cv(spark, tables_dir, n_iter, n)
-    best = search.orderBy("rank").first().asDict()
+    num_class = modeling.num_classes(labels)
+    sample_fm, sample = tuning_rows(spark, tables_dir, n)
+    best = ranked_settings(spark, sample, runs, num_class, n_iter)[0]
     setting = {k: best[k] for k, _ in PARAM_TYPES}
+    tuned = _fit_accuracy(sample, {**setting, "early_stopping_rounds": 15}, num_class, sample_fm.names, "role != 'test'")
+    sample.unpersist()
 
-    sample = tuning_sample(spark, tables_dir, n)
-    sx = fm.transform(sample, ["product_id", "class_id", "split"]).withColumn(
-        "role", F.when(F.col("split") == "test", "validation").otherwise("train"))
-    tuned, _ = boost.train(sx, boost.BoostParams.from_setting(setting, early_stopping_rounds=15), K, fm.names,
-                           label="class_id")
-    tuned_acc = _accuracy(boost.predict(sx.where(F.col("role") == "validation"), tuned,
-                                        keep=["product_id", "class_id"]))
-
-    final, history = boost.train(x.where(F.col("role") != "test"),
-                                 boost.BoostParams.from_setting(setting, early_stopping_rounds=50), K, fm.names,
-                                 label="class_id")
-    holdout = boost.predict(test, final, keep=["product_id", "class_id"])
-    final_acc = _accuracy(holdout)
-    name, when = modeling.new_run_name(spark, store)
-    folder = f"{store}/{name[:-4]}"
-    modeling.save_bundle(spark, folder, modeling.Bundle(fm, final, labels))
-    modeling.write_table(holdout.select("product_id", F.col("class_id").alias("y_test"), "y_pred", "proba"),
-                         f"{folder}/holdout_predictions")
-    modeling.write_table(test.select("product_id", "features"), f"{folder}/holdout_features")
-    runs = read_table(spark, tables_dir, "model_runs")
-    record = runlog.make_run_record(spark, name, setting, best["mean_cv_accuracy"], runplans.grid_dict(runs),
-                                    x.where(F.col("role") == "train").count(), when)
-    runlog.append_run(record, modeling.runs_path(store))
+    fm, x = modeling.training_rows(spark, tables_dir)
+    base = _fit_accuracy(x, baseline or BASELINE, num_class, fm.names, "role = 'train'")
+    holdout = modeling.fit_and_save(spark, fm, x, labels, store or work_path(spark, "tuned_model_store"),
+                                    {**setting, "early_stopping_rounds": 50}, runplans.grid_dict(runs), best["mean_cv_accuracy"])
     x.unpersist()
-    data.unpersist()
-    rows = [("baseline", baseline_acc), ("tuned_sample", tuned_acc), ("final", final_acc)]
+    rows = [("baseline", base), ("tuned_sample", tuned), ("final", _accuracy(holdout, "y_test"))]
     return spark.createDataFrame(rows, "model string, accuracy double")
