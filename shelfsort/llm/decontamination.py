@@ -3,7 +3,9 @@
 Each item may differ by a budget of edits. It is cut into one piece more than that, so that
 one piece at least must stand in the text unchanged. An Aho-Corasick automaton finds all
 pieces in one pass over a text; where one is found, Myers' bit-parallel edit distance
-compares the whole item with the text around. Case and white space don't count.
+compares more and more of the item with the text around: first the piece and its neighbour,
+at last the whole item. Short pieces are common, but few places pass the first comparison.
+Case and white space don't count.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import hashlib
 import math
 import pickle
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import ahocorasick
 import pandas as pd
@@ -21,9 +23,8 @@ from pyspark.sql import functions as F
 
 from shelfsort.session import ship_package
 
-#: Edits allowed, as a share of an item's length, as far as its pieces stay long enough to be rare.
+#: Edits allowed, as a share of an item's length.
 EDIT_SHARE = 0.1
-SHORTEST_PIECE = 16
 #: Items are looked for in blocks of about so many characters; each block is one pass over the texts.
 BLOCK_CHARS = 20_000_000
 
@@ -35,13 +36,28 @@ def normalize(text: str | None) -> str:
 
 
 def edit_budget(length: int, share: float = EDIT_SHARE) -> int:
-    return max(0, min(int(length * share), length // SHORTEST_PIECE - 1))
+    return max(0, min(int(length * share), length - 1))
 
 
-def pieces(item: str, budget: int) -> list[tuple[int, str]]:
-    """``budget + 1`` pieces of equal length, as near as can be, with their offsets."""
-    cuts = [len(item) * i // (budget + 1) for i in range(budget + 2)]
-    return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
+@lru_cache(maxsize=4096)
+def pieces(length: int, budget: int) -> list[list[tuple[int, int, int]]]:
+    """For each of ``budget + 1`` pieces of an item, the parts of the item that it lies in, smallest first.
+
+    A part is (start, stop, edits). The first is the piece itself, without edits, the last the
+    whole item. Each part of n pieces may have n - 1 edits and consists of two smaller ones,
+    so if it is within its edits, one of the two is as well.
+    """
+    cuts = [length * i // (budget + 1) for i in range(budget + 2)]
+    found = []
+    for piece in range(budget + 1):
+        low, high = 0, budget + 1
+        parts = [(0, length, budget)]
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (low, middle) if piece < middle else (middle, high)
+            parts.append((cuts[low], cuts[high], high - low - 1))
+        found.append(parts[::-1])
+    return found
 
 
 def letter_masks(item: str) -> dict[str, int]:
@@ -74,6 +90,17 @@ def least_edits(masks: dict[str, int], length: int, window: str) -> int:
     return least
 
 
+@lru_cache(maxsize=20_000)
+def _part_masks(part: str) -> dict[str, int]:
+    return letter_masks(part)
+
+
+def _is_near(part: str, edits: int, text: str, start: int) -> bool:
+    """Whether the text has the part within so many edits, at most so many characters from ``start``."""
+    window = text[max(start - edits, 0) : max(start + len(part) + edits, 0)]
+    return least_edits(_part_masks(part), len(part), window) <= edits
+
+
 class Matcher:
     """Finds a block of items in texts."""
 
@@ -84,8 +111,8 @@ class Matcher:
             item = normalize(text)
             if item:
                 budget = edit_budget(len(item), share)
-                for offset, piece in pieces(item, budget):
-                    places.setdefault(piece, []).append((len(self.items), offset))
+                for i, ((start, stop, _), *_) in enumerate(pieces(len(item), budget)):
+                    places.setdefault(item[start:stop], []).append((len(self.items), i))
                 self.items.append((item_id, item, budget, letter_masks(item)))
         self.automaton = ahocorasick.Automaton()
         for piece, where in places.items():
@@ -100,15 +127,16 @@ class Matcher:
         if not self.items or not text:
             return []
         for stop, (length, where) in self.automaton.iter(text):
-            for k, offset in where:
+            for k, i in where:
                 item_id, item, budget, masks = self.items[k]
-                start = stop + 1 - length - offset
+                parts = pieces(len(item), budget)[i]
+                start = stop + 1 - length - parts[0][0]
                 if best.get(item_id) == 0 or (k, start) in tried:
                     continue
-                tried.add((k, start))
-                if text.startswith(item, max(start, 0)) and start >= 0:
+                if start >= 0 and text.startswith(item, start):
                     best[item_id] = 0
-                elif budget:
+                elif budget and all(_is_near(item[a:b], edits, text, start + a) for a, b, edits in parts[1:-1]):
+                    tried.add((k, start))
                     edits = least_edits(masks, len(item), text[max(start - budget, 0) : start + len(item) + budget])
                     if edits <= min(budget, best.get(item_id, budget)):
                         best[item_id] = edits

@@ -116,6 +116,30 @@ def test_items_are_found_within_their_edit_budget():
     assert matcher.find(None) == matcher.find("") == []
 
 
+def test_an_item_is_found_with_one_long_word_replaced():
+    item = "the committee agreed on a straightforward reorganisation of all the harbours"
+    found = decontamination.Matcher([(1, item)]).find(f"so {item.replace('harbours', 'railways')} then")
+    assert len(item) == 76 and found == [(1, 6)]
+
+
+def test_every_item_within_its_share_of_edits_is_found():
+    rng = random.Random(8)
+    near = 0
+    for _ in range(1500):
+        share = rng.choice([0.1, 0.2, 0.3])
+        item = "".join(rng.choices("abcde", k=rng.randint(1, 70)))
+        text = list("".join(rng.choices("abcde", k=9)) + item + "".join(rng.choices("abcde", k=9)))
+        for _ in range(rng.randint(0, int(len(item) * share) + 2)):
+            at = rng.randrange(len(text))
+            text[at : at + 1] = rng.choice([[], ["a"], [text[at], "b"]])
+        text = "".join(text)
+        edits = decontamination.least_edits(decontamination.letter_masks(item), len(item), text)
+        within = edits <= int(len(item) * share)
+        near += within and edits > 0
+        assert decontamination.Matcher([(1, item)], share).find(text) == [(1, edits)] * within, (item, text)
+    assert near > 300
+
+
 def test_plain_personal_data_equals_the_patterns():
     patterns = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
