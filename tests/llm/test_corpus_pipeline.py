@@ -26,6 +26,15 @@ def test_each_stage_drops_what_it_should(spark, scratch):
     assert all(len(r["ids"]) == 4 * r["n_tokens"] > 0 for r in out)
 
 
+def test_one_row_of_each_group_of_copies_stays(spark, scratch):
+    a, b, c = (" ".join(f"{name}{j}" for j in range(60)) for name in "abc")
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (None, b), (4, c), (None, c), (3, c), (3, c)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), 1) for i, t in rows], COLUMNS)
+    out = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch)
+    assert out.columns == docs.columns
+    assert sorted((r["text"], r["doc_id"]) for r in out.collect()) == [(a, 1), (b, None), (c, 3)]
+
+
 def test_stages_keep_the_columns_and_take_no_rows(spark, small_dir):
     docs = spark.createDataFrame([], COLUMNS)
     for name, stage in corpus_pipeline.STAGES[:-1]:
