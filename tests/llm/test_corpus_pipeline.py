@@ -26,6 +26,18 @@ def test_each_stage_drops_what_it_should(spark, scratch):
     assert all(len(r["ids"]) == 4 * r["n_tokens"] > 0 for r in out)
 
 
+def test_unlabelled_texts_stay_and_get_a_language_if_one_is_known(spark, scratch):
+    texts = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, "the dog and", None), (4, "1 2", None), (5, None, "en")]
+
+    def languages(rows):
+        docs = spark.createDataFrame([(i, t, lang, "s", 1, 1) for i, t, lang in rows], COLUMNS)
+        return {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()}
+
+    assert languages(texts) == {1: "en", 2: "de", 3: "en"}
+    assert languages([(i, t, None) for i, t, _ in texts]) == {1: None, 2: None, 3: None}
+    assert languages([*texts[2:4], (6, "...", "en")]) == {3: None}
+
+
 def test_one_row_of_each_group_of_copies_stays(spark, scratch):
     a, b, c = (" ".join(f"{name}{j}" for j in range(60)) for name in "abc")
     rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (None, b), (4, c), (None, c), (3, c), (3, c)]
