@@ -6,8 +6,8 @@ pages' hosts along links, distrust flows from blocked ones against them (who lin
 sites is suspect), each by a personalised PageRank over the graph of hosts. A host is
 blocked if distrust outweighs trust there.
 
-Hosts are linked by the addresses in their pages, and with the domain right above them:
-whoever runs example.org answers for blog.example.org.
+Hosts are linked by the addresses in their pages, and with all domains above them: whoever
+runs example.org answers for blog.example.org and for old.blog.example.org.
 """
 
 from __future__ import annotations
@@ -58,14 +58,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     written = pages.select(F.col("host").alias("a"), F.explode(linked).alias("b")).where("a != '' AND b != '' AND a != b")
     links = written.groupBy("a", "b").agg(F.count("*").cast("double").alias("weight"))
     # Up to the last domain of two names.
-    above = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
-    parents = pages.select("host").distinct()
-    steps = []
-    for _ in range(3):
-        parents = parents.select("host", above.alias("parent")).where("parent != ''")
-        steps.append(parents)
-        parents = parents.select(F.col("parent").alias("host")).distinct()
-    up = steps[0].unionByName(steps[1]).unionByName(steps[2]).distinct()
+    names = F.split("host", r"\.")
+    above = F.transform(
+        F.sequence(F.lit(2), F.greatest(F.size(names), F.lit(2))), lambda i: F.array_join(F.slice(names, i, F.size(names)), ".")
+    )
+    domains = F.filter(above, lambda domain: domain.rlike(r"^[^.]+\.."))
+    up = pages.select("host").distinct().select("host", F.explode(domains).alias("parent"))
     both = up.select(F.col("host").alias("a"), F.col("parent").alias("b")).unionByName(
         up.select(F.col("parent").alias("a"), F.col("host").alias("b"))
     )

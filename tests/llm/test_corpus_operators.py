@@ -156,6 +156,14 @@ def test_pages_are_judged_by_rule_then_by_host(spark):
     assert url_filter.judge_pages(pages.limit(0), rules).count() == 0
 
 
+def test_verdicts_reach_hosts_of_any_depth(spark):
+    deep = ".".join("abcdefghijklmnop") + ".example.com"
+    urls = ["http://bad.example.com/", f"http://{deep}/", "http://a.b.c.d.example.com/", "http://x.other.com./", "http://com/"]
+    pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    found = url_filter.judge_pages(pages, [url_filter.Rule("bad.example.com/", "block")]).orderBy("page_id").collect()
+    assert [r["verdict"] for r in found] == ["block", "block", "block", "allow", "allow"]
+
+
 def test_tokenizer_columns_round_trip(spark):
     tokenizer = Tokenizer(spark, "byte_bpe_50k.tiktoken")
     texts = ["Some text.", "É 你好\n\n x", "", None, "word " * 100000]
