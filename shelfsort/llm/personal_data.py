@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsort.llm.top_domains import TOP_DOMAINS
 from shelfsort.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
@@ -43,11 +44,13 @@ _SPELLED = re.compile(rf"(?i)\b(?:{_NAMES})(?:[\x20-]+(?:{_NAMES})){{3,}}\b")
 _NAME = re.compile(rf"(?i){_NAMES}")
 _PLUS = re.compile(r"(?i)\bplus\s+(?=\+?[0-9])")
 _BRACKETED = re.compile(r"(?i)\s*[\[({<]\s*(at|dot|@|\.)\s*[\])}>]\s*")
-#: Spoken addresses are only taken for such with one of these at the end.
-_TOP = "com|org|net|edu|gov|info|biz|io|co|me|eu|uk|us|ca|de|fr|es|it|nl|ch|at|be|pl|se|in|jp|cn|br|au"
+#: Spoken addresses are only taken for such with a top-level domain at the end.
+_TOP = "|".join(TOP_DOMAINS)
+#: Many of those are words too: "look at the dot in the middle" has no address, "jo at the dot com" has one.
+_PROSE = r"(?:the|a|this|that|each|every)\s+dot\s+(?!(?:com|org|net|edu|gov|info|biz|io|co)\b)"
 _SPOKEN = re.compile(
     r"(?i)\b[a-z0-9_%+-]+(?:(?:\s+dot\s+|\.)[a-z0-9_%+-]+)*(?:\s+at\s+|@)"
-    rf"[a-z0-9-]+(?:(?:\s+dot\s+|\.)[a-z0-9-]+)*\s+dot\s+(?:{_TOP})\b"
+    rf"(?!{_PROSE})[a-z0-9-]+(?:(?:\s+dot\s+|\.)[a-z0-9-]+)*\s+dot\s+(?:{_TOP})\b"
 )
 _SPOKEN_PART = re.compile(r"(?i)\s+(at|dot)\s+")
 _FOREIGN = re.compile(r"[^\x00-\u024f]")

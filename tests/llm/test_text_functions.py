@@ -162,6 +162,9 @@ def test_plain_personal_data_equals_the_patterns():
     [
         ("email", "jo.doe (at) mail [dot] example [dot] org"),
         ("email", "jo at example dot com"),
+        ("email", "jo at example dot ru"),
+        ("email", "jo at mail dot example dot co dot nz"),
+        ("email", "jo at example dot museum"),
         ("email", "ｊo@exаmple.com"),
         ("ip", "４２.144.35.254"),
         ("phone", "plus one five five five oh one oh nine nine nine nine"),
@@ -176,3 +179,5 @@ def test_disguised_personal_data_maps_back_to_the_source(kind, disguised):
 def test_prose_holds_no_personal_data():
     for text in (None, "", "He looked at it. The dot is here; one or two of three (at noon).", "meet at the dot of noon"):
         assert personal_data.spans(text) == []
+    for text in ("Look at the dot to the left.", "She stared at this dot now and then", "aim at each dot in turn", "jo at example dot nowhere"):
+        assert personal_data.spans(text) == []
