@@ -6,15 +6,19 @@ or query, with digests in place of long results.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsort.llm import (
-    byte_bpe, decontamination, language, line_dedup, nearest, personal_data, quality, simhash, token_counts, url_filter,
+    byte_bpe, decontamination, language, line_dedup, nearest, packing, personal_data, phrases, quality, simhash,
+    token_counts, url_filter, whitening,
 )
 from shelfsort.session import work_path
 
 RANKS = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k.json"
 URL_RULES = [
     url_filter.Rule("net/", "block"),
     url_filter.Rule("example.net/en/", "allow"),
@@ -132,3 +136,20 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")).select(
         "*", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words keep closest company."""
+    return phrases.collocations(_read(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of each vector."""
+    return whitening.whitened(_read(spark, tables_dir, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which training sequence of 1,024 tokens each document is in, and where; ids as a checksum."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    pieces = packing.packed_pieces(_read(spark, tables_dir, "documents"), path)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
