@@ -21,6 +21,11 @@ def spark():
     yield s
 
 
+@pytest.fixture(scope="session")
+def data_dir():
+    return DATA_DIR
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(DATA_DIR, "sf0.001")
