@@ -5,10 +5,11 @@ piece of text, padded at the end. Sums over ever shorter beginnings of the windo
 ROLLUP) are then the counts of all shorter phrases.
 
 Most windows of natural text are unique and would be shuffled for nothing. So a first pass
-counts words and pairs of neighbours in a table of fixed size, by hash. A window ends before
-a pair whose place in that table stays below the least count asked for: no phrase with that
-pair can be frequent. Pairs that share a place only make windows longer than needed, so all
-counts that are returned are exact.
+counts the phrases at every word in a table of fixed size, by hash. A window ends where its
+beginning gets to a place that stays below the least count asked for: nothing longer can be
+frequent. Phrases that share a place only make windows longer than needed, so all counts that
+are returned are exact. The table tells rare phrases well up to about PLACES * least / 16
+words; beyond that, ask for a higher least count or more places, or more windows travel.
 """
 
 from __future__ import annotations
@@ -28,11 +29,13 @@ LONGEST = 5
 LEAST = 100
 TOP = 2_000
 
-#: Places in the table of pair counts, and how many of them travel as one row.
-PLACES = 1 << 24
+#: Places in the table of phrase counts, and how many of them travel as one row.
+PLACES = 1 << 25
 _CHUNK = 1 << 16
 #: Texts are cut into words about so many bytes at a time; a longer text is taken whole.
-_BYTES_AT_ONCE = 1 << 23
+_BYTES_AT_ONCE = 1 << 21
+#: A task sums up its windows whenever it has so many.
+_WINDOWS_AT_ONCE = 500_000
 _SALTS = 64
 
 _SPACE, _STOP = 32, 10
@@ -65,15 +68,21 @@ class _Words:
         self.goes_on = np.zeros(len(at), bool)
         self.goes_on[:-1] = (stops[1:] == stops[:-1]) & (self.text[1:] == self.text[:-1])
 
-    def places(self, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each word, and each word with the next, is counted. ``langs`` has a hash for each text."""
-        hashes = pd.util.hash_array(np.array(self.dictionary.to_pylist() + [b""], object), categorize=False)[self.codes]
-        hashes ^= langs[self.text]
-        shift = np.uint64(64 - PLACES.bit_length() + 1)
-        with np.errstate(over="ignore"):
-            single = hashes * np.uint64(0x9E3779B97F4A7C15)
-            pair = (hashes[:-1] * np.uint64(0xBF58476D1CE4E5B9) ^ hashes[1:]) * np.uint64(0x94D049BB133111EB)
-        return (single >> shift).astype("int64"), np.append(pair >> shift, 0).astype("int64")[: len(hashes)]
+    def places(self, langs: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For phrases of 1 word, 2 words and so on: the words they start at, and where they are counted.
+
+        ``langs`` has a hash for each text. Words may be left out of the longer phrases by sending those to go on with.
+        """
+        words = pd.util.hash_array(np.array([*self.dictionary.to_pylist(), b""], object), categorize=False)[self.codes]
+        starts, hashes = np.arange(len(words)), words ^ langs[self.text]
+        for length in range(1, longest + 1):
+            with np.errstate(over="ignore"):
+                hashes = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+            wanted = yield starts, (hashes >> np.uint64(65 - PLACES.bit_length())).astype("int64")
+            more = self.goes_on[starts + length - 1]
+            if wanted is not None:
+                more &= wanted
+            starts, hashes = starts[more], hashes[more] + words[starts[more] + length]
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, pa.Array, np.ndarray]]:
@@ -90,19 +99,21 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, pa.Array
             start = stop
 
 
-def _frequent_places(texts: DataFrame, least: int) -> np.ndarray:
-    """For each place, whether words or pairs counted there come to ``least`` in all."""
+def _frequent_places(texts: DataFrame, longest: int, least: int) -> np.ndarray:
+    """For each place, whether the phrases counted there come to ``least`` in all, as bits."""
+    step = 1 << 15
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(PLACES, "uint32")
+        # No partition needs to tell more than that it has enough by itself.
+        counts = np.zeros(PLACES, np.min_scalar_type(least + step))
         for words, _, langs in _parts(batches):
-            single, pair = words.places(langs)
-            np.add.at(counts, single, 1)
-            np.add.at(counts, pair[words.goes_on], 1)
-        # no partition needs to tell more than that it has enough by itself
-        chunks = np.minimum(counts, least).astype(np.min_scalar_type(least)).reshape(-1, _CHUNK)
-        used = np.flatnonzero(chunks.any(axis=1))
-        for i in used:
+            for _, places in words.places(langs, longest):
+                for i in range(0, len(places), step):
+                    some = places[i : i + step]
+                    np.add.at(counts, some, 1)
+                    counts[some] = np.minimum(counts[some], least)
+        chunks = counts.reshape(-1, _CHUNK)
+        for i in np.flatnonzero(chunks.any(axis=1)):
             yield pa.RecordBatch.from_pydict({"chunk": pa.array([i], "int32"), "counts": [chunks[i].tobytes()]})
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,7 +121,7 @@ def _frequent_places(texts: DataFrame, least: int) -> np.ndarray:
         for batch in batches:
             for chunk, counts in zip(batch["chunk"], batch["counts"]):
                 total = sums.setdefault(chunk, np.zeros(_CHUNK, "int64"))
-                total += np.frombuffer(counts, np.min_scalar_type(least))
+                total += np.frombuffer(counts, np.min_scalar_type(least + step))
         yield pd.DataFrame({"chunk": [*sums], "enough": [np.packbits(s >= least).tobytes() for s in sums.values()]})
 
     counted = texts.mapInArrow(count, "chunk int, counts binary").repartition("chunk")
@@ -126,35 +137,43 @@ def _windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
     The window of a word that is too rare is all padding.
     """
     columns = [f"w{i + 1}" for i in range(longest)]
-    enough = texts.sparkSession.sparkContext.broadcast(_frequent_places(texts, least))
+    enough = texts.sparkSession.sparkContext.broadcast(_frequent_places(texts, longest, least))
 
     def held(places: np.ndarray) -> np.ndarray:
         return (enough.value[places >> 3] >> (7 - (places & 7)).astype("uint8") & 1).astype(bool)
 
+    def windows(words: _Words, langs: pa.Array, hashes: np.ndarray) -> pa.Table:
+        size = np.zeros(len(words.codes), "int8")
+        phrases = words.places(hashes, longest)
+        starts, places = next(phrases)
+        for length in range(1, longest + 1):
+            frequent = held(places)
+            size[starts[frequent]] = length
+            if length < longest:
+                starts, places = phrases.send(frequent)
+        coded = langs.dictionary_encode()
+        window = {"lang": coded.indices.take(pa.array(words.text))}
+        for i, column in enumerate(columns):
+            window[column] = pa.array(np.append(words.codes[i:], words.codes[:i]), mask=size <= i)
+        found = pa.table(window).group_by(["lang", *columns], use_threads=False).aggregate([([], "count_all")])
+        names = words.dictionary.cast(pa.string())
+        named = [names.take(found[column].combine_chunks()) for column in columns]
+        return pa.table([coded.dictionary.take(found["lang"].combine_chunks()), *named, found["count_all"]], ["lang", *columns, "n"])
+
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(tables).group_by(["lang", *columns], use_threads=False).aggregate([("n", "sum")])
+        return sums.rename_columns(["lang", *columns, "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[pa.Table] = []
         for words, langs, hashes in _parts(batches):
-            if not len(words.codes):
-                continue
-            single, pair = words.places(hashes)
-            linked = held(pair) & words.goes_on
-            more = np.zeros(len(linked), "int8")  # words that follow in the window
-            for _ in range(longest - 1):
-                more = np.where(linked, 1 + np.append(more[1:], 0), 0).astype("int8")
-            more[~held(single)] = -1
-            coded = langs.dictionary_encode()
-            window = {"lang": coded.indices.take(pa.array(words.text))}
-            for i, column in enumerate(columns):
-                window[column] = pa.array(np.append(words.codes[i:], words.codes[:i]), mask=more < i)
-            found = pa.table(window).group_by(["lang", *columns], use_threads=False).aggregate([([], "count_all")])
-            names = words.dictionary.cast(pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    coded.dictionary.take(found["lang"].combine_chunks()),
-                    *[names.take(found[column].combine_chunks()) for column in columns],
-                    found["count_all"].combine_chunks(),
-                ],
-                ["lang", *columns, "n"],
-            )
+            found.append(windows(words, langs, hashes))
+            if sum(map(len, found)) > _WINDOWS_AT_ONCE:
+                found = [summed(found)]
+                if len(found[0]) > _WINDOWS_AT_ONCE / 2:
+                    yield from found.pop().to_batches()
+        if found:
+            yield from summed(found).to_batches()
 
     return texts.mapInArrow(count, ", ".join(f"{c} string" for c in ["lang", *columns]) + ", n long")
 
@@ -203,13 +222,16 @@ def collocations(
     cuts = candidates.select("*", F.explode(F.sequence(F.lit(1), size - 1)).alias("cut")).select(
         "lang", "phrase", "a", "cut", part(F.lit(1), cut).alias("left"), part(cut + 1, size - cut).alias("right")
     )
-    total = counted.where(F.size("words") == 0).select("lang", "n")
+    # One language may have most phrases, so each is dealt to several tasks.
+    salt = F.pmod(F.xxhash64("phrase"), F.lit(_SALTS)).alias("salt")
+    salts = F.array(*[F.lit(i).cast("long") for i in range(_SALTS)])
+    total = counted.where(F.size("words") == 0).select("lang", "n", F.explode(salts).alias("salt"))
     scored = (
         cuts.join(phrases.select("lang", F.col("phrase").alias("left"), F.col("n").alias("l")), ["lang", "left"])
         .join(phrases.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r")), ["lang", "right"])
-        .join(total, "lang")
+        .select("*", salt).join(total, ["lang", "salt"])
         .withColumn("score", F.expr("CAST(1000 * a AS DECIMAL(19)) * CAST(n AS DECIMAL(19)) DIV (CAST(l AS DECIMAL(19)) * CAST(r AS DECIMAL(19)))"))
-        .groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
+        .groupBy("lang", "salt", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
     )
 
     starts = F.sequence(F.lit(1), size - 1)
@@ -222,9 +244,8 @@ def collocations(
         F.coalesce(100 * F.col("around") < inside_percent * F.col("a"), F.lit(True))
     )
     order = [F.desc("score"), F.desc("a"), "phrase"]
-    flat = kept.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")
-    salt = F.pmod(F.xxhash64("phrase"), F.lit(_SALTS))
-    first = flat.withColumn("place", F.row_number().over(Window.partitionBy("lang", salt).orderBy(*order))).where(F.col("place") <= top)
+    flat = kept.select("lang", "salt", "phrase", "a", "best.l", "best.r", "n", "best.score")
+    first = flat.withColumn("place", F.row_number().over(Window.partitionBy("lang", "salt").orderBy(*order))).where(F.col("place") <= top)
     return (
         first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
         .select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
