@@ -16,7 +16,7 @@ import hashlib
 import os
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsort.llm.worker_memory import Remembered, kept
 from shelfsort.session import ship_package
 
 #: How the public rank files expect a text to be cut into pieces.
@@ -32,10 +33,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-#: How many words a worker remembers (about 200 MB), and the longest of them.
-REMEMBERED = 1_000_000
-LONGEST_REMEMBERED = 64
-
 _NO_PAIR = 1 << 62
 
 
@@ -93,26 +90,6 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class _Remembered(dict):
-    """A function's results by text; the half not asked for lately goes when it is full."""
-
-    def __init__(self, function: Callable[[str], bytes], most: int = REMEMBERED):
-        super().__init__()
-        self.function, self.most, self.older = function, most, {}
-
-    def __missing__(self, text: str) -> bytes:
-        value = self.older.get(text)
-        if value is None:
-            value = self.function(text)
-            if len(text) > LONGEST_REMEMBERED:
-                return value
-        if len(self) >= self.most // 2:
-            self.older = dict(self)
-            self.clear()
-        self[text] = value
-        return value
-
-
 class Codec:
     """Encodes text to packed ids and decodes them, by one rank file.
 
@@ -124,7 +101,7 @@ class Codec:
         self.ranks = parse_ranks(data)
         self.tokens = dict(zip(self.ranks.values(), self.ranks))
         self.split = regex.compile(SPLIT_PATTERN)
-        self.words = _Remembered(self._encode_word)
+        self.words = Remembered(self._encode_word)
 
     def _encode_word(self, word: str) -> bytes:
         ids = [i for piece in self.split.findall(word) for i in merge_piece(piece.encode(), self.ranks)]
@@ -137,13 +114,8 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
 
 
-_CODECS: dict[str, Codec] = {}
-
-
 def _codec(digest: str, data) -> Codec:
-    if digest not in _CODECS:
-        _CODECS[digest] = Codec(data.value)
-    return _CODECS[digest]
+    return kept(("codec", digest), lambda: Codec(data.value))
 
 
 class Tokenizer:

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfsort.llm.worker_memory import kept
 from shelfsort.session import ship_package
 
 #: Edits allowed, as a share of an item's length.
@@ -143,14 +144,8 @@ class Matcher:
         return sorted(best.items())
 
 
-_MATCHERS: dict[str, Matcher] = {}
-
-
 def _matcher(digest: str, data) -> Matcher:
-    if digest not in _MATCHERS:
-        _MATCHERS.clear()
-        _MATCHERS[digest] = Matcher(*pickle.loads(data.value))
-    return _MATCHERS[digest]
+    return kept(("matcher", digest), lambda: Matcher(*pickle.loads(data.value)))
 
 
 def benchmark_hits(benchmark: DataFrame, text: Column, share: float = EDIT_SHARE) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shelfsort.llm.worker_memory import Remembered, kept
 from shelfsort.session import ship_package
 
 #: A language is learned from about this many of its labelled rows, drawn by a hash of the key.
@@ -28,8 +29,6 @@ UNKNOWN = "und"
 RESULT = "lang_pred string, score double"
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-REMEMBERED = 1_000_000
-LONGEST_REMEMBERED = 64
 #: Phrase counts of all languages are summed as one integer with so many bits for each.
 _BITS = 40
 
@@ -88,21 +87,10 @@ class SuffixAutomaton:
         return count - (state == 0)
 
 
-class _Costs(dict):
+def _word_costs(model: LanguageModel) -> Remembered:
     """Each word's phrase counts in all languages, packed into one integer."""
-
-    def __init__(self, automata: list[SuffixAutomaton]):
-        super().__init__()
-        self.automata = automata
-
-    def __missing__(self, word: str) -> int:
-        marked = f" {word} "
-        cost = sum(a.phrases(marked) << (_BITS * i) for i, a in enumerate(self.automata))
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = cost
-        return cost
+    automata = [SuffixAutomaton([f" {w} " for w in words]) for _, words in model.words]
+    return Remembered(lambda word: sum(a.phrases(f" {word} ") << (_BITS * i) for i, a in enumerate(automata)))
 
 
 @dataclass(frozen=True)
@@ -122,24 +110,14 @@ class LanguageModel:
 
         @F.pandas_udf(RESULT)
         def predict_language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            costs = _costs(model)
+            costs = kept(model, lambda: _word_costs(model))
             for texts in batches:
                 yield pd.DataFrame([_judge(t, model, costs) for t in texts], columns=["lang_pred", "score"])
 
         return predict_language(text)
 
 
-_MODELS: dict[LanguageModel, _Costs] = {}
-
-
-def _costs(model: LanguageModel) -> _Costs:
-    if model not in _MODELS:
-        _MODELS.clear()
-        _MODELS[model] = _Costs([SuffixAutomaton([f" {w} " for w in words]) for _, words in model.words])
-    return _MODELS[model]
-
-
-def _judge(text: str | None, model: LanguageModel, costs: _Costs) -> tuple[str, float]:
+def _judge(text: str | None, model: LanguageModel, costs: Remembered) -> tuple[str, float]:
     words = _LETTERS.findall((text or "").lower())
     if not model.words or not any(c.isalpha() for word in words for c in word):
         return UNKNOWN, 0.0

@@ -100,15 +100,15 @@ def dropped_lines(
 
 def with_kept_lines(documents: DataFrame, dropped: DataFrame, name: str = "kept_lines") -> DataFrame:
     """The documents with an array of the lines that ``dropped`` leaves them, in order."""
-    marks = dropped.select(
-        F.col("doc_id").alias("_marked"), F.col("version").alias("_marked_version"), F.col("dropped").alias("_dropped")
-    )
+    own = "_".join(["marks", *documents.columns])  # a name that no column has
+    marks = dropped.select(F.struct("*").alias(own))
     joined = documents.join(
-        marks, (documents["doc_id"] == F.col("_marked")) & (F.xxhash64(documents["text"]) == F.col("_marked_version")), "left"
+        marks, (documents["doc_id"] == marks[own]["doc_id"]) & (F.xxhash64(documents["text"]) == marks[own]["version"]), "left"
     )
+    bits = F.col(own)["dropped"]
     kept = F.filter(
         lines_of(F.col("text")),
-        lambda _, i: F.coalesce(F.getbit(F.col("_dropped")[F.floor(i / 64).cast("int")], i % 64), F.lit(0)) == 0,
+        lambda _, i: F.coalesce(F.getbit(bits[F.floor(i / 64).cast("int")], i % 64), F.lit(0)) == 0,
     )
-    whole = F.when(F.col("_dropped").isNull(), lines_of(F.col("text"))).otherwise(kept)
-    return joined.withColumn(name, whole).drop("_marked", "_marked_version", "_dropped")
+    whole = F.when(bits.isNull(), lines_of(F.col("text"))).otherwise(kept)
+    return joined.withColumn(name, whole).drop(own)

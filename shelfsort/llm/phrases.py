@@ -112,7 +112,7 @@ def _frequent_places(texts: DataFrame, longest: int, least: int) -> np.ndarray:
                     some = places[i : i + step]
                     np.add.at(counts, some, 1)
                     counts[some] = np.minimum(counts[some], least)
-        chunks = counts.reshape(-1, _CHUNK)
+        chunks = counts.astype(np.min_scalar_type(least)).reshape(-1, _CHUNK)
         for i in np.flatnonzero(chunks.any(axis=1)):
             yield pa.RecordBatch.from_pydict({"chunk": pa.array([i], "int32"), "counts": [chunks[i].tobytes()]})
 
@@ -121,7 +121,7 @@ def _frequent_places(texts: DataFrame, longest: int, least: int) -> np.ndarray:
         for batch in batches:
             for chunk, counts in zip(batch["chunk"], batch["counts"]):
                 total = sums.setdefault(chunk, np.zeros(_CHUNK, "int64"))
-                total += np.frombuffer(counts, np.min_scalar_type(least + step))
+                total += np.frombuffer(counts, np.min_scalar_type(least))
         yield pd.DataFrame({"chunk": [*sums], "enough": [np.packbits(s >= least).tobytes() for s in sums.values()]})
 
     counted = texts.mapInArrow(count, "chunk int, counts binary").repartition("chunk")
@@ -188,7 +188,8 @@ def phrase_counts(documents: DataFrame, longest: int = LONGEST, least: int = LEA
     ship_package(documents.sparkSession)
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     columns = [f"w{i + 1}" for i in range(longest)]
-    sums = _windows(texts, longest, least).rollup("lang", *columns).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
+    windows = _windows(texts, longest, least).groupBy("lang", *columns).agg(F.sum("n").alias("n"))
+    sums = windows.rollup("lang", *columns).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
     # The last columns are summed over: none for the longest phrases, all for the language's words.
     last: Column = F.lit(True)
     for i, column in enumerate(columns):
