@@ -10,7 +10,9 @@ for a thousand, and the same as if they had been placed one by one.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -24,45 +26,80 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from shelfsort.llm.worker_memory import LONGEST_WORD, kept
 from shelfsort.session import ship_package, work_path
 
 CAPACITY = 1_024
 END_ID = 2
 #: Texts are encoded about so many bytes at a time; a longer text is taken whole.
 _BYTES_AT_ONCE = 1 << 22
+#: Words whose ids a worker remembers, about 150 bytes each.
+_MOST_WORDS = 500_000
 #: In plans, a length takes the bits above those of a rank.
 _RANK_BITS = 43
 
+# Kinds of bytes: ASCII letters, other ASCII, and visible ASCII of both.
+_LETTER, _OTHER, _VISIBLE = 5, 2, 4
+_KINDS = np.zeros(256, "uint8")
+_KINDS[:128] = _OTHER
+_KINDS[33:127] |= _VISIBLE
+_KINDS[[*range(65, 91), *range(97, 123)]] = _LETTER
 
-# --- token ids ------------------------------------------------------------------------------
 
+# --- token ids ------------------------------------------------------------------------------
 
-def encode_texts(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in one array, and where each text's ids end.
 
-    No token of a byte-level vocabulary spans a blank after a visible character. So texts are
-    cut there, and each different part is encoded once.
-    """
-    offsets = np.frombuffer(texts.buffers()[1], "int32")[texts.offset : texts.offset + len(texts) + 1]
-    data = texts.buffers()[2]
-    chars = np.frombuffer(data, "uint8")[offsets[0] : offsets[-1]] if data else np.zeros(0, "uint8")
-    first = offsets[:-1] - offsets[0]
-    blanks = np.flatnonzero(chars[2:] == 32) + 2
-    before = chars[blanks - 1]
-    # visible ASCII, or a letter of the Latin-1 block
-    blanks = blanks[((before > 32) & (before < 127)) | (chars[blanks - 2] == 0xC3)]
-    starts = np.union1d(first[first < len(chars)], blanks)
-    parts = pa.Array.from_buffers(
-        pa.string(), len(starts), [None, pa.py_buffer(np.append(starts, len(chars)).astype("int32")), pa.py_buffer(chars)]
-    ).dictionary_encode()
-    found = [e.ids for e in tokenizer.encode_batch_fast(parts.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.array([*map(len, found)], "int64")
-    known = np.array([i for ids in found for i in ids], "uint32")
-    codes = parts.indices.to_numpy(zero_copy_only=False)
-    ends = np.cumsum(sizes[codes])
-    at = np.repeat((np.cumsum(sizes) - sizes)[codes] - (ends - sizes[codes]), sizes[codes])
-    last_parts = np.searchsorted(starts, np.append(first[1:], len(chars)))
-    return known[at + np.arange(len(at))], np.append(0, ends)[last_parts]
+class Encoder:
+    """Encodes texts with one tokenizer and remembers the ids of words."""
+
+    def __init__(self, vocabulary: str):
+        self.tokenizer = tokenizers.Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = True  # in a text they are text
+        self.words: dict[str, bytes] = {}
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        new = [word for word in words if word not in self.words]
+        if len(self.words) + len(new) > _MOST_WORDS:
+            self.words.clear()
+            new = words
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.words.update((word, array("I", e.ids).tobytes()) for word, e in zip(new, encoded))
+        found = [*map(self.words.__getitem__, words)]
+        for word in new:
+            if len(word) > LONGEST_WORD:
+                del self.words[word]
+        return found
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and where each text's ids end.
+
+        No token of a byte-level vocabulary goes on from a letter to another kind of character, or
+        from a visible character to a blank. So texts are cut there, and each different part is encoded once.
+        """
+        offsets = np.frombuffer(texts.buffers()[1], "int32")[texts.offset : texts.offset + len(texts) + 1]
+        data = texts.buffers()[2]
+        chars = np.frombuffer(data, "uint8")[offsets[0] : offsets[-1]] if data else np.zeros(0, "uint8")
+        first = offsets[:-1] - offsets[0]
+        cut = np.zeros(len(chars), bool)
+        kinds, last = _KINDS[chars], chars[1:-1]
+        # Latin-1 letters take two bytes; two of that block are signs.
+        latin = (chars[:-2] == 0xC3) & (last != 0x97) & (last != 0xB7)
+        cut[1:] = (kinds[:-1] & _VISIBLE > 0) & (chars[1:] == 32) | (kinds[:-1] == _LETTER) & (kinds[1:] & _OTHER > 0)
+        cut[2:] |= latin & (kinds[2:] & _OTHER > 0)
+        cut[first[first < len(chars)]] = True
+        starts = np.flatnonzero(cut)
+        ends_of_parts = np.append(starts[1:], len(chars)) if len(starts) else starts
+        parts = pa.Array.from_buffers(
+            pa.string(), len(starts), [None, pa.py_buffer(np.append(starts[:1], ends_of_parts).astype("int32")), pa.py_buffer(chars)]
+        ).dictionary_encode()
+        found = self._ids(parts.dictionary.to_pylist())
+        sizes = np.array([*map(len, found)], "int64") // 4
+        codes = parts.indices.to_numpy(zero_copy_only=False)
+        counts = sizes[codes]
+        ends = np.cumsum(counts)
+        at = np.repeat((np.cumsum(sizes) - sizes)[codes] - (ends - counts), counts) + np.arange(counts.sum())
+        last_parts = np.searchsorted(starts, np.append(first[1:], len(chars)))
+        return np.frombuffer(b"".join(found), "uint32")[at], np.append(0, ends)[last_parts]
 
 
 def _batches(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -82,20 +119,20 @@ def _pieces(documents: DataFrame, key: str, tokenizer_file: str, capacity: int,
     """
     spark = documents.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
-        vocabulary = spark.sparkContext.broadcast(f.read())
+        text = f.read()
+    vocabulary, digest = spark.sparkContext.broadcast(text), hashlib.sha256(text.encode()).hexdigest()
     rows = documents.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     fields = [("part", "int"), ("piece", "int"), ("start", "long"), ("length", "long"), ("place", "long"), ("ids", "binary")]
     schema = T.StructType([rows.schema["key"], *T.StructType.fromDDL(", ".join(map(" ".join, fields)))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark deals out the cores
-        tokenizer = tokenizers.Tokenizer.from_str(vocabulary.value)
-        tokenizer.encode_special_tokens = True  # in a text they are text
+        encoder = kept(("encoder", digest), lambda: Encoder(vocabulary.value))
         part = TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for batch in batches:
             for low, high in _batches(batch.column("text")):
-                ids, ends = encode_texts(tokenizer, batch.column("text").slice(low, high - low))
+                ids, ends = encoder.encode(batch.column("text").slice(low, high - low))
                 found, start = [], 0
                 for row, end in enumerate(ends.tolist(), low):
                     own = np.append(ids[start:end], np.uint32(end_id)).astype("<u4").tobytes()
