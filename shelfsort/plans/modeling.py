@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfsort.operators import boost, catalog, sampling
 from shelfsort.operators import features as feat
-from shelfsort.operators import linalg
+from shelfsort.operators import linalg, task_fits
 from shelfsort.operators.shap import shap_values
 from shelfsort.plans import splits
 from shelfsort.session import (checkpoint_dir, cut_lineage, path_exists, read_text, ship_package,
@@ -63,14 +63,26 @@ def split_population(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def boosted(x: DataFrame, products: int, params: dict, num_class: int, names: list[str]
             ) -> tuple[boost.BoostedModel, list[tuple[int, float]]]:
-    """Trees for feature rows with a role, of which there are ``products``.
+    """Trees for feature rows with a role, of which there are ``products``, and their validation errors."""
+    return boosted_together(x, products, [params], num_class, names)[0]
 
-    At most about FIT_PRODUCTS of them, drawn by a hash of their ids, are fitted on.
+
+def boosted_together(x: DataFrame, products: int, fits: list[dict], num_class: int, names: list[str]
+                     ) -> list[tuple[boost.BoostedModel, list[tuple[int, float]]]]:
+    """Trees and validation errors for each of the settings, all fitted on the same training rows.
+
+    Only settings that stop early look at validation rows. Few products are fitted inside tasks, more of them in jobs over
+    partitions, which makes no difference to the trees. At most about FIT_PRODUCTS of them, drawn by a
+    hash of their ids, are fitted on.
     """
-    share = min(1.0, FIT_PRODUCTS / max(1, products))
+    params = [boost.BoostParams(**p) for p in fits]
+    if products <= task_fits.MOST_ROWS:
+        return task_fits.train_side_by_side(x, params, num_class, names, label="class_id")
+    share = min(1.0, FIT_PRODUCTS / products)
     drawn = x.where(F.pmod(F.xxhash64("product_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    parts = max(1, math.ceil(products * share / PRODUCTS_PER_PARTITION))
-    return boost.train(drawn.repartition(parts, "product_id"), boost.BoostParams(**params), num_class, names, label="class_id")
+    rows = drawn.repartition(math.ceil(products * share / PRODUCTS_PER_PARTITION), "product_id")
+    return [boost.train(rows if p.early_stopping_rounds else rows.where("role = 'train'"), p, num_class, names, label="class_id")
+            for p in params]
 
 
 def fit_bundle(spark: SparkSession, data: DataFrame, labels: DataFrame) -> "Bundle":
@@ -172,13 +184,20 @@ def training_rows(spark: SparkSession, tables_dir: str) -> tuple[feat.FeatureMod
 
 def fit_and_save(spark: SparkSession, fm: feat.FeatureModel, x: DataFrame, labels: DataFrame, store: str, params: dict,
                  grid: dict | None = None, cv_score: float | None = None) -> DataFrame:
-    """Train on role 'train', stop early on 'validation', score 'test'; returns the holdout predictions.
+    """Train on role 'train', stop early on 'validation', score 'test'; returns the holdout predictions."""
+    fitted = x.where(F.col("role") != "test")
+    model, history = boosted(fitted, fitted.count(), params, num_classes(labels), fm.names)
+    return save_run(spark, fm, x, labels, store, model, history, params, grid, cv_score)
 
-    Saves the run (transforms, trees, dictionary) and the holdout with its features in the store and
-    appends a run record. Without a search, its score is the best accuracy on validation rows.
+
+def save_run(spark: SparkSession, fm: feat.FeatureModel, x: DataFrame, labels: DataFrame, store: str,
+             model: boost.BoostedModel, history: list[tuple[int, float]], params: dict, grid: dict | None = None,
+             cv_score: float | None = None) -> DataFrame:
+    """Save a run (transforms, trees, dictionary) and its holdout with features in the store, and log it.
+
+    Returns the holdout predictions. Without a search, the run's score is the best accuracy on validation rows.
     """
-    fitted, test = x.where(F.col("role") != "test"), x.where(F.col("role") == "test")
-    model, history = boosted(fitted, fitted.count(), params, num_classes(labels), fm.names)
+    test = x.where(F.col("role") == "test")
     name, when = new_run_name(spark, store)
     folder = f"{store}/{name[:-4]}"
     save_bundle(spark, folder, Bundle(fm, model, labels))

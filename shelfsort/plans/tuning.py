@@ -7,6 +7,8 @@ setting on the sample and the best setting on all training products.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +18,10 @@ from shelfsort.operators import features as feat
 from shelfsort.operators import boost, sampling, search
 from shelfsort.plans import modeling, splits
 from shelfsort.plans import runs as runplans
-from shelfsort.session import cut_lineage, work_path
+from shelfsort.session import checkpoint_dir, cut_lineage, path_exists, read_text, work_path, write_text
 from shelfsort.sources import runs as runlog
 from shelfsort.sources.runs import PARAM_TYPES
-from shelfsort.sources.tables import read_table
+from shelfsort.sources.tables import read_table, table_state
 
 BASELINE = dict(n_estimators=300, max_depth=6, learning_rate=0.05, min_child_weight=5.0, gamma=0.0,
                 subsample=0.9, colsample_bytree=0.8)
@@ -59,12 +61,22 @@ def ranked_settings(spark: SparkSession, x: DataFrame, runs: DataFrame, num_clas
             for rank, i in enumerate(order, 1)]
 
 
+def ranking_path(spark: SparkSession, tables_dir: str, n_iter: int, n: int) -> str:
+    """Where the session keeps the outcome of this search over the tables as they are now."""
+    state = [table_state(spark, tables_dir, t) for t in ("product_feed", "category_labels", "model_runs")]
+    return f"{checkpoint_dir(spark)}/setting_ranks-{hashlib.sha256(json.dumps([state, n_iter, n]).encode()).hexdigest()[:16]}.json"
+
+
 def random_search_cv(spark: SparkSession, tables_dir: str, n_iter: int = SETTINGS, n: int = SAMPLE,
                      runs_out: str | None = None) -> DataFrame:
-    """Sampled settings ranked by mean cross-validated accuracy; appends a run record to ``runs_out``."""
+    """Sampled settings ranked by mean cross-validated accuracy; appends a run record to ``runs_out``.
+
+    The ranking is kept for training over the same tables.
+    """
     runs = read_table(spark, tables_dir, "model_runs")
     _, x = tuning_rows(spark, tables_dir, n)
     ranked = ranked_settings(spark, x, runs, modeling.num_classes(read_table(spark, tables_dir, "category_labels")), n_iter)
+    write_text(spark, ranking_path(spark, tables_dir, n_iter, n), json.dumps(ranked))
     best = ranked[0]
     now = datetime.now(timezone.utc)
     record = runlog.make_run_record(spark, runlog.model_file_name(now), {k: best[k] for k, _ in PARAM_TYPES},
@@ -75,37 +87,42 @@ def random_search_cv(spark: SparkSession, tables_dir: str, n_iter: int = SETTING
     return spark.createDataFrame([tuple(r[k] for k, _ in columns) for r in ranked], ", ".join(f"{k} {t}" for k, t in columns))
 
 
-def _fit_accuracy(x: DataFrame, params: dict, num_class: int, names: list[str], fitted: str) -> float:
-    """Share of test rows classified right by a model of the ``fitted`` rows."""
-    rows = x.where(fitted)
-    model, _ = modeling.boosted(rows, rows.count(), params, num_class, names)
-    return _accuracy(boost.predict(x.where("role = 'test'"), model, keep=["product_id", "class_id"]), "class_id")
-
-
 def _accuracy(scored: DataFrame, truth: str) -> float:
     return scored.agg(F.avg((F.col("y_pred") == F.col(truth)).cast("double"))).first()[0]
 
 
+def _test_accuracy(x: DataFrame, model: boost.BoostedModel) -> float:
+    """Share of test rows classified right."""
+    return _accuracy(boost.predict(x.where("role = 'test'"), model, keep=["product_id", "class_id"]), "class_id")
+
+
 def train_and_tune(spark: SparkSession, tables_dir: str, n_iter: int = SETTINGS, n: int = SAMPLE,
                    store: str | None = None, baseline: dict | None = None) -> DataFrame:
     """Test accuracy of the baseline, of the best setting on the tuning sample, and of the final model.
 
-    The final model is saved in ``store`` with its transforms, dictionary and holdout, and logged with
-    the search's best score and grid.
+    The best setting comes from the last search over the same tables; without one, it is searched for
+    first. The final model is saved in the store with its transforms, dictionary and holdout, and logged with
+    the search's best score and grid, so that scoring uses it from then on.
     """
     runs = read_table(spark, tables_dir, "model_runs")
     labels = read_table(spark, tables_dir, "category_labels")
     num_class = modeling.num_classes(labels)
     sample_fm, sample = tuning_rows(spark, tables_dir, n)
-    best = ranked_settings(spark, sample, runs, num_class, n_iter)[0]
-    setting = {k: best[k] for k, _ in PARAM_TYPES}
-    tuned = _fit_accuracy(sample, {**setting, "early_stopping_rounds": 15}, num_class, sample_fm.names, "role != 'test'")
+    path = ranking_path(spark, tables_dir, n_iter, n)
+    ranked = json.loads(read_text(spark, path)) if path_exists(spark, path) else ranked_settings(spark, sample, runs, num_class, n_iter)
+    setting = {k: ranked[0][k] for k, _ in PARAM_TYPES}
+    fitted = sample.where("role != 'test'")
+    tuned, _ = modeling.boosted(fitted, fitted.count(), {**setting, "early_stopping_rounds": 15}, num_class, sample_fm.names)
+    tuned_accuracy = _test_accuracy(sample, tuned)
     sample.unpersist()
 
     fm, x = modeling.training_rows(spark, tables_dir)
-    base = _fit_accuracy(x, baseline or BASELINE, num_class, fm.names, "role = 'train'")
-    holdout = modeling.fit_and_save(spark, fm, x, labels, store or work_path(spark, "tuned_model_store"),
-                                    {**setting, "early_stopping_rounds": 50}, runplans.grid_dict(runs), best["mean_cv_accuracy"])
+    final = {**setting, "early_stopping_rounds": 50}
+    fitted = x.where("role != 'test'")
+    (base, _), (model, history) = modeling.boosted_together(fitted, fitted.count(), [baseline or BASELINE, final], num_class, fm.names)
+    base_accuracy = _test_accuracy(x, base)
+    holdout = modeling.save_run(spark, fm, x, labels, modeling.store_for(spark, tables_dir, store), model, history, final,
+                                runplans.grid_dict(runs), ranked[0]["mean_cv_accuracy"])
     x.unpersist()
-    rows = [("baseline", base), ("tuned_sample", tuned), ("final", _accuracy(holdout, "y_test"))]
+    rows = [("baseline", base_accuracy), ("tuned_sample", tuned_accuracy), ("final", _accuracy(holdout, "y_test"))]
     return spark.createDataFrame(rows, "model string, accuracy double")
