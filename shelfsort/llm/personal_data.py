@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, SparkSession
@@ -43,16 +44,17 @@ _NAMES = "|".join(DIGIT_NAMES)
 _SPELLED = re.compile(rf"(?i)\b(?:{_NAMES})(?:[\x20-]+(?:{_NAMES})){{3,}}\b")
 _NAME = re.compile(rf"(?i){_NAMES}")
 _PLUS = re.compile(r"(?i)\bplus\s+(?=\+?[0-9])")
-_BRACKETED = re.compile(r"(?i)\s*[\[({<]\s*(at|dot|@|\.)\s*[\])}>]\s*")
+# Runs of blanks are taken whole or not at all, so that long ones are read once.
+_BRACKETED = re.compile(r"(?i)(?<!\s)\s*+[\[({<]\s*+(at|dot|@|\.)\s*+[\])}>]\s*+")
 #: Spoken addresses are only taken for such with a top-level domain at the end.
 _TOP = "|".join(TOP_DOMAINS)
 #: Many of those are words too: "look at the dot in the middle" has no address, "jo at the dot com" has one.
-_PROSE = r"(?:the|a|this|that|each|every)\s+dot\s+(?!(?:com|org|net|edu|gov|info|biz|io|co)\b)"
-_SPOKEN = re.compile(
-    r"(?i)\b[a-z0-9_%+-]+(?:(?:\s+dot\s+|\.)[a-z0-9_%+-]+)*(?:\s+at\s+|@)"
-    rf"(?!{_PROSE})[a-z0-9-]+(?:(?:\s+dot\s+|\.)[a-z0-9-]+)*\s+dot\s+(?:{_TOP})\b"
-)
-_SPOKEN_PART = re.compile(r"(?i)\s+(at|dot)\s+")
+_PROSE = r"(?:the|a|this|that|each|every)\s++dot\s++(?!(?:com|org|net|edu|gov|info|biz|io|co)\b)"
+_SPOKEN_AT = re.compile(r"(?i)(?<!\s)\s++at\s++|@")
+_SPOKEN_DOMAIN = re.compile(rf"(?i)(?!{_PROSE})[a-z0-9-]++(?:(?:\s++dot\s++|\.)[a-z0-9-]++)*\s++dot\s++(?:{_TOP})\b")
+_SPOKEN_LOCAL = re.compile(r"(?i)[a-z0-9_%+-]")
+_BOUNDARY = re.compile(r"\b")
+_SPOKEN_PART = re.compile(r"(?i)(?<!\s)\s++(at|dot)\s++")
 _FOREIGN = re.compile(r"[^\x00-\u024f]")
 
 Span = tuple[int, int]
@@ -74,6 +76,47 @@ def emails(text: str) -> list[Span]:
     return found
 
 
+def _without_blanks(text: str, stop: int, first: int) -> int:
+    while stop > first and text[stop - 1].isspace():
+        stop -= 1
+    return stop
+
+
+def _before(text: str, stop: int, first: int) -> int:
+    """Where the spoken name that ends at ``stop`` starts, not before ``first``: labels joined by full stops or " dot "."""
+    start = at = stop
+    while True:
+        while at > first and _SPOKEN_LOCAL.match(text[at - 1]):
+            at -= 1
+        if at == start:
+            break
+        start = at
+        if at > first and text[at - 1] == ".":
+            at -= 1
+        else:
+            word = _without_blanks(text, at, first)
+            if word == at or word - 4 < first or text[word - 3 : word].lower() != "dot" or not text[word - 4].isspace():
+                break
+            at = _without_blanks(text, word - 3, first)
+        if at == first:
+            break
+    while start < stop and not _BOUNDARY.match(text, start):
+        start += 1
+    return start
+
+
+def spoken_addresses(text: str) -> list[Span]:
+    """Addresses with a spoken dot before the top-level domain, looked for from each at outwards."""
+    found, last = [], 0
+    for m in _SPOKEN_AT.finditer(text):
+        domain = _SPOKEN_DOMAIN.match(text, m.end()) if m.start() >= last else None
+        start = _before(text, m.start(), last) if domain else m.start()
+        if start < m.start():
+            last = domain.end()
+            found.append((start, last))
+    return found
+
+
 def _digits(text: str) -> list[int]:
     return [int(c) for c in text if "0" <= c <= "9"]
 
@@ -163,7 +206,7 @@ def rewrite(text: str) -> _Rewritten:
     new.sub(_SPELLED, lambda m: re.sub(r"[\x20-]+", "", _NAME.sub(lambda n: DIGIT_NAMES[n.group().lower()], m.group())))
     new.sub(_PLUS, lambda m: "+")
     new.sub(_BRACKETED, lambda m: {"at": "@", "dot": "."}.get(m[1].lower(), m[1]))
-    spoken = [m.span() for m in _SPOKEN.finditer(new.text)]
+    spoken = spoken_addresses(new.text)
     ends = [b for _, b in spoken]
 
     def write_out(m: re.Match) -> str:
@@ -186,9 +229,10 @@ def spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     if text and may_be_disguised(text):
         new = rewrite(text)
         if new.text != text:
+            starts, reach = [a for _, a, _ in plain], [0, *accumulate((b for _, _, b in plain), max)]
             for kind, start, stop in plain_spans(new.text):
                 start, stop = new.starts[start], new.stops[stop - 1]
-                if not any(a < stop and start < b for _, a, b in plain):
+                if reach[bisect_left(starts, stop)] <= start:
                     found.append((kind, start, stop, True))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 

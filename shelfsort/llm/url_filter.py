@@ -7,7 +7,8 @@ sites is suspect), each by a personalised PageRank over the graph of hosts. A ho
 blocked if distrust outweighs trust there.
 
 Hosts are linked by the addresses in their pages, and with all domains above them: whoever
-runs example.org answers for blog.example.org and for old.blog.example.org.
+runs example.org answers for blog.example.org and for old.blog.example.org. Domains like co.uk,
+under which anyone can register, link nobody.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ BLOCK_SHARE = 0.5
 #: One host may hold a large share of all pages, so each host's pages get their verdict in so many parts.
 PARTS = 16
 
+#: Registries' own domains: one of these names below a country's.
+_SHARED = r"^(ac|co|com|edu|go|gob|gouv|gov|govt|info|ltd|me|mil|ne|net|nom|or|org|plc|sch|web)\.[a-z]{2}$"
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -62,7 +66,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     above = F.transform(
         F.sequence(F.lit(2), F.greatest(F.size(names), F.lit(2))), lambda i: F.array_join(F.slice(names, i, F.size(names)), ".")
     )
-    domains = F.filter(above, lambda domain: domain.rlike(r"^[^.]+\.."))
+    domains = F.filter(above, lambda domain: domain.rlike(r"^[^.]+\..") & ~domain.rlike(_SHARED))
     up = pages.select("host").distinct().select("host", F.explode(domains).alias("parent"))
     both = up.select(F.col("host").alias("a"), F.col("parent").alias("b")).unionByName(
         up.select(F.col("parent").alias("a"), F.col("host").alias("b"))

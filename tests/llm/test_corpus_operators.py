@@ -172,3 +172,30 @@ def test_tokenizer_columns_round_trip(spark):
     for r in ids.withColumn("back", tokenizer.decode(F.col("ids"))).collect():
         assert bytes(r["back"]) == (r["text"] or "").encode() and len(r["ids"]) == 4 * r["n"]
         assert hashlib.sha256(r["back"]).digest()
+
+
+def test_shared_suffixes_pass_no_distrust(spark):
+    urls = ["http://spam.co.uk/", "http://shop.spam.co.uk/", "http://library.co.uk/", "http://school.co.uk/a", "http://co.uk/"]
+    pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    found = url_filter.judge_pages(pages.where("page_id != 1").union(pages.where("page_id = 1")), [url_filter.Rule("spam.co.uk/a", "allow"), url_filter.Rule("spam.co.uk/", "block")])
+    assert {r["page_id"]: r["verdict"] for r in found.collect()} == {0: "block", 1: "block", 2: "allow", 3: "allow", 4: "allow"}
+    one = url_filter.judge_pages(pages, [url_filter.Rule("shop.spam.co.uk/", "block")]).collect()
+    assert {r["page_id"] for r in one if r["verdict"] == "block"} == {0, 1}
+
+
+def test_page_rank_equals_dense_matrix(spark):
+    rng = np.random.default_rng(5)
+    weights = rng.integers(1, 9, (12, 12)) * (rng.random((12, 12)) < 0.3)
+    links = [("k", str(a), str(b), float(weights[a, b])) for a, b in zip(*np.nonzero(weights))]
+    seeds = [("k", "0", 0.75), ("k", "3", 0.25)]
+    found = url_filter.page_rank(
+        spark.createDataFrame(links, "kind string, a string, b string, weight double"),
+        spark.createDataFrame(seeds, "kind string, host string, share double"), rounds=6, damping=0.8)
+    start = np.zeros(12)
+    start[[0, 3]] = 0.75, 0.25
+    steps = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
+    rank = start
+    for _ in range(6):
+        rank = 0.8 * rank @ steps + 0.2 * start
+    got = {int(r["host"]): r["rank"] for r in found.collect()}
+    np.testing.assert_allclose([got.get(i, 0.0) for i in range(12)], rank, atol=1e-12)

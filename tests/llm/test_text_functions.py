@@ -1,5 +1,6 @@
 """Plain functions of the corpus operators against slower, simpler versions."""
 
+import time
 import os
 import random
 import re
@@ -181,3 +182,19 @@ def test_prose_holds_no_personal_data():
         assert personal_data.spans(text) == []
     for text in ("Look at the dot to the left.", "She stared at this dot now and then", "aim at each dot in turn", "jo at example dot nowhere"):
         assert personal_data.spans(text) == []
+
+
+@pytest.mark.parametrize("part", ["a-", "1.", "%20", " ", "a.", "dot ", "at ", "one ", "( ", "a@", "x dot ", "+1 "])
+def test_long_texts_are_searched_in_linear_time(part):
+    text = f"jo at example dot com ж dot ( {part * (1_000_000 // len(part))} at dot [at] x"
+    begun = time.process_time()
+    found = personal_data.spans(text)
+    assert time.process_time() - begun < 5 * 2.5  # seconds; the second factor is for slow machines
+    assert ("email", 0, 21, True) in found
+
+
+def test_spoken_names_of_several_parts():
+    for address in ("jo dot doe at mail dot example dot org", "Jo.Doe at example dot com", "jo_1 dot x.y at a.b dot net", "jo@example dot com"):
+        for before in ("", "- ", "see ", "a at "):
+            found = [(k, (before + address)[a:b]) for k, a, b, _ in personal_data.spans(before + address + " now")]
+            assert found == [("email", address)]
