@@ -3,17 +3,20 @@
 A store is a folder of batches. A batch holds, per group, what it adds to the totals:
 inserted documents count plus their tokens, deleted ones minus, revised ones both. Totals
 are sums over batches, so a change costs what the change is, not what the corpus is. A
-batch lies under its own name and replaces itself when it is committed again, so a job that
-failed halfway or ran twice leaves right totals.
+batch lies under its own name, each commit of it in a folder of its own, and only its last finished
+commit counts. So a job that failed halfway or ran twice leaves right totals.
 """
 
 from __future__ import annotations
 
 import re
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsort.session import path_exists
+
 GROUP = ("source", "lang", "tokenizer")
 _DELTAS = "source string, lang string, tokenizer string, documents long, tokens long"
 
@@ -45,11 +48,17 @@ def commit_batch(changes: DataFrame, store: str, batch: str) -> None:
     deltas = changes.groupBy(*GROUP).agg(
         F.sum(sign).alias("documents"), F.coalesce(F.sum(sign * F.col("n_tokens")), F.lit(0)).cast("long").alias("tokens")
     )
-    deltas.where("documents != 0 OR tokens != 0").write.mode("overwrite").parquet(f"{store}/batch={batch}")
+    # A commit without changes must be seen as well, hence the row that changes nothing.
+    nothing = changes.sparkSession.createDataFrame([(None, None, None, 0, 0)], _DELTAS)
+    kept = deltas.where("documents != 0 OR tokens != 0").unionByName(nothing)
+    kept.write.parquet(f"{store}/batch={batch}/commit={time.time_ns()}")
 
 
 def totals(spark: SparkSession, store: str) -> DataFrame:
     """Documents and tokens of each group over all batches; groups that ran empty are left out."""
-    deltas = spark.read.schema(_DELTAS + ", batch string").parquet(store)
-    summed = deltas.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+    if not path_exists(spark, store):
+        return spark.createDataFrame([], _DELTAS)
+    stored = spark.read.schema(_DELTAS + ", batch string, commit long").parquet(store)
+    last = stored.groupBy("batch").agg(F.max("commit").alias("commit"))
+    summed = stored.join(last, ["batch", "commit"]).groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     return summed.where("documents != 0 OR tokens != 0")

@@ -127,6 +127,7 @@ def test_token_totals_follow_changes(spark, scratch):
     first = spark.createDataFrame([(1, "a", "en", "v1", 5), (2, "a", "en", "v1", 7), (3, None, None, "v1", None)], counted)
     then = spark.createDataFrame([(1, "a", "en", "v1", 6), (4, "b", "en", "v1", 1)], counted)
     totals = lambda: {tuple(r) for r in token_counts.totals(spark, scratch).collect()}
+    assert totals() == set() and token_counts.totals(spark, f"{scratch}/missing").count() == 0
     token_counts.commit_batch(token_counts.inserts(first), scratch, "one")
     assert totals() == {("a", "en", "v1", 2, 12), (None, None, "v1", 1, 0)}
     for _ in range(2):  # a batch counts once, however often it is committed
