@@ -8,11 +8,17 @@ are on a 0-100 scale and divide by the total row count.
 from __future__ import annotations
 
 import math
+import struct
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfsort.session import ship_package
+
 
 def _comparable(field: T.StructField) -> Column:
     """A column whose equality is the value equality of the field (maps by entry set).
@@ -146,68 +152,71 @@ def _whole():
     return Window.partitionBy()
 
 
-def exact_quantiles(df: DataFrame, col: str, qs: list[float], accuracy: int = 10000,
-                    max_candidates: int = 100_000) -> dict:
-    """Values at zero-based rank round(q * (n - 1)) (halves up) of the non-null values.
+#: Binary digits of a number that one pass of ``exact_quantiles`` settles.
+DIGITS = 13
+
+
+def ordered_bits(values: np.ndarray) -> np.ndarray:
+    """Doubles as unsigned 64-bit numbers of the same order; NaN comes last."""
+    bits = np.where(np.isnan(values), np.nan, values + 0.0).view(np.uint64)  # adding 0 turns -0 into 0
+    sign = np.uint64(1 << 63)
+    return np.where(bits & sign, ~bits, bits | sign)
+
 
-    Exact without a global sort. For each quantile a bracket [lo, hi] around the target
-    rank is narrowed with approximate sketches computed over the bracket's own rows
-    (each step shrinks it by about accuracy / 8); rows below the bracket are counted, and
-    once the bracket holds at most ``max_candidates`` distinct values their counts are
-    collected and walked to the exact rank.
+def from_ordered_bits(bits: int) -> float:
+    whole = bits ^ (1 << 63) if bits >> 63 else ~bits & ((1 << 64) - 1)
+    return struct.unpack("<d", struct.pack("<Q", whole))[0]
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], qs: list[float]) -> dict[str, dict[float, float | None]]:
+    """For each column, the values at zero-based rank round(q * (n - 1)) (halves up) of its non-null values.
+
+    Exact without a sort, by radix selection: each pass counts, for all columns and quantiles at once,
+    the next DIGITS binary digits of the numbers that begin like the ones sought. Five passes settle all
+    64 digits, whatever the numbers are. A pass brings at most 2 ** DIGITS counts per quantile to the driver.
     """
-    vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = vals.count()
-    if n == 0:
-        return {q: None for q in qs}
-    return {q: _exact_rank(vals, math.floor(q * (n - 1) + 0.5), n, accuracy, max_candidates) for q in qs}
-
-
-def _exact_rank(vals: DataFrame, target: int, n: int, accuracy: int, max_candidates: int) -> float:
-    lo, hi, below, size = None, None, 0, n
-    while True:
-        sub = vals
-        if lo is not None:
-            sub = vals.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-        distinct = sub.agg(F.approx_count_distinct("v").alias("d")).first()["d"]
-        if distinct <= max_candidates:
-            seen = below
-            for v, c in sorted(tuple(r) for r in sub.groupBy("v").count().collect()):
-                if seen <= target < seen + c:
-                    return v
-                seen += c
-            lo = hi = None  # the bracket missed the rank: start again from all rows
-            below, size = 0, n
-            accuracy = max(accuracy // 4, 16)
-            continue
-        rel = (target - below) / max(size - 1, 1)
-        eps = 4.0 / accuracy
-        p_lo, p_hi = max(0.0, rel - eps), min(1.0, rel + eps)
-        est = sub.agg(F.percentile_approx("v", [p_lo, p_hi], accuracy).alias("p")).first()["p"]
-        new_lo, new_hi = float(est[0]), float(est[1])
-        stats = sub.agg(F.count_if(F.col("v") < F.lit(new_lo)).alias("b"),
-                        F.count_if((F.col("v") >= F.lit(new_lo)) & (F.col("v") <= F.lit(new_hi))).alias("m")).first()
-        if not (below + stats["b"] <= target < below + stats["b"] + stats["m"]) or stats["m"] >= size:
-            if accuracy > 1 << 24:  # sketches don't get finer: halve the range of values instead
-                lo, hi, below, size = _halved(sub, target, below)
-                if lo == hi:
-                    return lo
-            else:
-                accuracy *= 4  # the sketch bracket missed or did not shrink: tighten and retry
-            continue
-        lo, hi, below, size = new_lo, new_hi, below + stats["b"], stats["m"]
-
-
-def _halved(vals: DataFrame, target: int, below: int) -> tuple[float, float, int, int]:
-    """The half of the values' range that holds the target rank: bounds, rows below it, rows in it."""
-    ends = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    middle = ends["lo"] / 2 + ends["hi"] / 2
-    upper = F.col("v") > F.lit(middle)
-    s = vals.agg(F.count_if(~upper).alias("low"), F.count_if(upper).alias("high"), F.max(F.when(~upper, F.col("v"))).alias("last"),
-                 F.min(F.when(upper, F.col("v"))).alias("next")).first()
-    if target < below + s["low"]:
-        return ends["lo"], s["last"], below, s["low"]
-    return s["next"], ends["hi"], below + s["low"], s["high"]
+    ship_package(df.sparkSession)
+    values = df.select(*[F.col(c).cast("double").alias(str(i)) for i, c in enumerate(columns)])
+    sought = {(i, q): (0, None) for i in range(len(columns)) for q in qs}  # digits found, rank among what begins so
+    shift = 64
+    while shift:
+        width = min(DIGITS, shift)
+        shift -= width
+        counts = _digit_counts(values, {(i, start) for (i, _), (start, _) in sought.items()}, shift, width)
+        for (i, q), (start, rank) in sought.items():
+            here = counts.get((i, start))
+            if here is None:  # no values at all
+                continue
+            if rank is None:
+                rank = math.floor(q * (int(here.sum()) - 1) + 0.5)
+            upto = np.cumsum(here)
+            digit = int(np.searchsorted(upto, rank, side="right"))
+            sought[i, q] = (start << width | digit, rank - int(upto[digit] - here[digit]))
+    return {c: {q: None if sought[i, q][1] is None else from_ordered_bits(sought[i, q][0]) for q in qs}
+            for i, c in enumerate(columns)}
+
+
+def _digit_counts(values: DataFrame, starts: set[tuple[int, int]], shift: int, width: int) -> dict[tuple[int, int], np.ndarray]:
+    """How often each digit follows each start, of ``width`` bits that end ``shift`` bits before the numbers' end."""
+    wanted = sorted(starts)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(wanted), 1 << width), np.int64)
+        for batch in batches:
+            bits = {i: ordered_bits(batch.column(i).drop_null().to_numpy()) >> np.uint64(shift) for i, _ in wanted}
+            for place, (i, start) in enumerate(wanted):
+                # a shift by all 64 bits isn't defined, and nothing comes before the first digit
+                own = bits[i] if shift + width == 64 else bits[i][bits[i] >> np.uint64(width) == start]
+                sums[place] += np.bincount((own & np.uint64((1 << width) - 1)).astype(np.int64), minlength=1 << width)
+        place, digit = np.nonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(digit), pa.array(sums[place, digit])],
+                                         ["place", "digit", "n"])
+
+    found: dict[tuple[int, int], np.ndarray] = {}
+    counted = values.mapInArrow(count, "place long, digit long, n long").groupBy("place", "digit").agg(F.sum("n").alias("n"))
+    for place, digit, n in counted.collect():
+        found.setdefault(wanted[place], np.zeros(1 << width, np.int64))[digit] = n
+    return found
 
 
 def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from shelfsort.operators import boost, catalog, sampling
 from shelfsort.operators import features as feat
 from shelfsort.operators import linalg, task_fits
-from shelfsort.operators.shap import shap_values
+from shelfsort.operators.importance import with_class_names
+from shelfsort.operators.shap import mean_attributions, shap_values
 from shelfsort.plans import splits
 from shelfsort.session import (checkpoint_dir, cut_lineage, path_exists, read_text, ship_package,
                                work_path, write_text)
@@ -303,6 +304,18 @@ def tree_shap_values(spark: SparkSession, tables_dir: str, store: str | None = N
     return spark.read.parquet(out)
 
 
+def holdout_importance(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """How much each model input moves each class, on average over all held-out products.
+
+    A sample of products shows what matters to frequent classes; small classes need the whole holdout.
+    """
+    bundle = trained_bundle(spark, tables_dir, store)
+    held_out = read_table(spark, tables_dir, "product_feed").join(
+        read_table(spark, tables_dir, "holdout_scores"), "product_id", "left_semi")
+    x = bundle.features.transform(catalog.latest_per_key(held_out), ["product_id"])
+    return with_class_names(mean_attributions(x, bundle.booster), read_table(spark, tables_dir, "category_labels"))
+
+
 # --- feature jobs ----------------------------------------------------------------------------
 
 def engineer_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

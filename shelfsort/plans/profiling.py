@@ -286,7 +286,7 @@ def price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = df.agg(F.count("price").alias("count"), F.count_if(F.col("price").isNull()).alias("null_count"),
                 F.avg("price").alias("mean"), F.stddev_samp("price").alias("std"),
                 F.min("price").alias("min"), F.max("price").alias("max")).first()
-    q = profile.exact_quantiles(df, "price", [0.25, 0.5, 0.75])
+    q = profile.exact_quantiles(df, ["price"], [0.25, 0.5, 0.75])["price"]
     std = st["std"] if st["count"] and st["count"] >= 2 else None
     rows = [("count", float(st["count"])), ("null_count", float(st["null_count"])),
             ("mean", st["mean"]), ("std", std), ("min", st["min"]),

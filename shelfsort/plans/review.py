@@ -143,10 +143,10 @@ def numeric_profile(spark: SparkSession, tables_dir: str, tables: tuple[str, ...
         stats = values.agg(F.count("*").alias("rows"), *[
             f(n).alias(f"{key}_{n}") for n in names
             for key, f in (("n", F.count), ("mean", F.avg), ("std", F.stddev_samp), ("min", F.min), ("max", F.max))]).first()
+        quartiles = profile.exact_quantiles(values, names, [0.25, 0.5, 0.75])
         for n in names:
-            count = stats[f"n_{n}"]
-            q = profile.exact_quantiles(values, n, [0.25, 0.5, 0.75]) if count else {}
+            count, q = stats[f"n_{n}"], quartiles[n]
             rows.append((table, n, count, stats["rows"] - count, stats[f"mean_{n}"], stats[f"std_{n}"] if count > 1 else None,
-                         stats[f"min_{n}"], q.get(0.25), q.get(0.5), q.get(0.75), stats[f"max_{n}"]))
+                         stats[f"min_{n}"], q[0.25], q[0.5], q[0.75], stats[f"max_{n}"]))
     return spark.createDataFrame(rows, "table_name string, column_name string, count long, null_count long, mean double, "
                                        "std double, min double, q25 double, q50 double, q75 double, max double")

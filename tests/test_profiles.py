@@ -22,7 +22,7 @@ def test_distinct_and_quantiles(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "v double")
     d = {r["column_name"]: r["distinct_count"] for r in profile.distinct_profile(df).collect()}
     assert d["v"] == 5
-    q = profile.exact_quantiles(df, "v", [0.25, 0.5, 0.75])
+    q = profile.exact_quantiles(df, ["v"], [0.25, 0.5, 0.75])["v"]
     assert q[0.5] == 3.0 and q[0.25] == 2.0 and q[0.75] == 3.0
 
 
@@ -31,7 +31,7 @@ def test_quantiles_match_sort(spark):
     rnd = random.Random(7)
     vals = [round(rnd.lognormvariate(3, 1), 2) for _ in range(3000)]
     df = spark.createDataFrame([(v,) for v in vals], "v double").repartition(5)
-    got = profile.exact_quantiles(df, "v", [0.1, 0.25, 0.5, 0.9])
+    got = profile.exact_quantiles(df, ["v"], [0.1, 0.25, 0.5, 0.9])["v"]
     s = sorted(vals)
     for q, v in got.items():
         assert v == s[math.floor(q * (len(s) - 1) + 0.5)]
@@ -81,12 +81,28 @@ def test_approx_distinct_small_is_exact(spark):
     assert abs(got["b"] - 5000) <= 250
 
 
-def test_quantiles_narrow_brackets_exactly(spark):
+def test_quantiles_of_dense_values(spark):
     import random
     rnd = random.Random(11)
     vals = [rnd.random() for _ in range(20000)]
     df = spark.createDataFrame([(v,) for v in vals], "v double").repartition(4)
-    got = profile.exact_quantiles(df, "v", [0.25, 0.5, 0.75], max_candidates=300)
+    got = profile.exact_quantiles(df, ["v"], [0.25, 0.5, 0.75])["v"]
     s = sorted(vals)
     for q, v in got.items():
         assert v == s[math.floor(q * (len(s) - 1) + 0.5)]
+
+
+def test_quantiles_of_several_columns_of_odd_numbers(spark):
+    inf, nan = float("inf"), float("nan")
+    a = [-0.0, 0.0, 5e-324, -5e-324, 1.0, 1.0 + 2**-52, -1e308, 1e308, -inf, inf, 7.0]
+    b = [None, None, nan, 3.0, -3.0, 3.0, 3.0, None, None, -2.5, None]
+    rows = [(x, y, None, i) for i, (x, y) in enumerate(zip(a, b))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d int").repartition(3)
+    qs = [i / 10 for i in range(11)]
+    got = profile.exact_quantiles(df, ["a", "b", "c", "d"], qs)
+    known = {"a": sorted(a), "b": [-3.0, -2.5, 3.0, 3.0, 3.0, nan], "d": list(range(11))}
+    for name, values in known.items():
+        want = [values[math.floor(q * (len(values) - 1) + 0.5)] for q in qs]
+        assert [got[name][q] for q in qs] == pytest.approx(want, rel=0, abs=0, nan_ok=True)
+    assert set(got["c"].values()) == {None}
+    assert set(profile.exact_quantiles(df.where("d < 0"), ["a"], [0.5])["a"].values()) == {None}
