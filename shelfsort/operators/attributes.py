@@ -89,16 +89,21 @@ def attribute_vocabulary(df: DataFrame, col: str = "details") -> list[str]:
 
 def with_presence(df: DataFrame, vocabulary: list[str], out_col: str, col: str = "details",
                   dtype: str = "int") -> DataFrame:
-    """Adds ``out_col``: 0/1 flags over ``vocabulary`` for the row's merged attributes.
+    """Adds ``out_col``: 0/1 flags over ``vocabulary`` for the row's merged attributes."""
+    from pyspark.ml.functions import vector_to_array
+    if not vocabulary:
+        return df.withColumn(out_col, F.array().cast(f"array<{dtype}>"))
+    x = with_presence_vector(df, vocabulary, "__flags", col)
+    return x.withColumn(out_col, vector_to_array("__flags").cast(f"array<{dtype}>")).drop("__flags")
+
+
+def with_presence_vector(df: DataFrame, vocabulary: list[str], out_col: str, col: str = "details") -> DataFrame:
+    """Adds the flags as a sparse vector, which grows with the row's attributes and not with all names.
 
     The row's present names are computed once, then mapped to vocabulary positions by
     Spark ML's ``CountVectorizerModel`` (a JVM hash lookup per name, binary counts).
     """
     from pyspark.ml.feature import CountVectorizerModel
-    from pyspark.ml.functions import vector_to_array
-    if not vocabulary:
-        return df.withColumn(out_col, F.array().cast(f"array<{dtype}>"))
     x = df.withColumn("__names", present_names(col))
-    cv = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="__names", outputCol="__flags", binary=True)
-    return (cv.transform(x).withColumn(out_col, vector_to_array("__flags").cast(f"array<{dtype}>"))
-            .drop("__names", "__flags"))
+    cv = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="__names", outputCol=out_col, binary=True)
+    return cv.transform(x).drop("__names")

@@ -122,11 +122,9 @@ class FeatureModel:
             vocab = attr.attribute_vocabulary(src)
             state: dict = {"k": k, "price": scaler.to_dict(), "vocab": vocab, "encoder": encoder.to_dict()}
             if vocab:
-                pres = attr.with_presence(src.select("details"), vocab, "p", dtype="double")
-                xtx, sums, n = linalg.gram(pres, "p")
-                comps = linalg.sparse_pca_components(xtx, sums, n, k, alpha)
-                state["pca_mean"] = (sums / max(n, 1)).tolist()
-                state["pca_proj"] = linalg.ridge_projection(comps).tolist()
+                present = attr.with_presence_vector(src.select("details"), vocab, "p")
+                projection, mean = linalg.fit_sparse_pca(present, "p", len(vocab), k, alpha)
+                state["pca_mean"], state["pca_proj"] = mean.tolist(), projection.tolist()
             state["svd"] = {}
             for field in fields:
                 xtx, _, n = linalg.gram(encoder.vectors(src.select(field), field, "v"), "v")
@@ -142,11 +140,10 @@ class FeatureModel:
         scaler = PriceScaler.from_dict(s["price"])
         encoder = encoder_from_dict(s["encoder"])
         x = df.select(*keep, "details", scaler.column("price").alias("__price"), *text_inputs(df))
-        x = attr.with_presence(x, s["vocab"], "__pres", dtype="double").drop("details")
+        details = F.array_repeat(F.lit(0.0).cast("float"), k)
         if s["vocab"]:
-            details = linalg.project("__pres", np.asarray(s["pca_proj"]), np.asarray(s["pca_mean"]), k)
-        else:
-            details = F.array_repeat(F.lit(0.0).cast("float"), k)
+            x = attr.with_presence_vector(x, s["vocab"], "__pres")
+            details = linalg.project_sparse("__pres", np.asarray(s["pca_proj"]), k, np.asarray(s["pca_mean"]))
         x = x.withColumn("__details", details)
         parts = []
         for field, _ in TEXT_FIELDS:

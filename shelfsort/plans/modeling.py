@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsort.operators import boost, catalog, sampling
+from shelfsort.operators import attributes, boost, catalog, sampling
 from shelfsort.operators import features as feat
 from shelfsort.operators import linalg, task_fits
 from shelfsort.operators.importance import with_class_names
@@ -342,19 +342,18 @@ def encode_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attribute_sparse_pca(spark: SparkSession, tables_dir: str, k: int = 50, alpha: float = 1.0) -> DataFrame:
     """50 sparse principal component scores of each record's attribute presence flags."""
-    from shelfsort.operators import attributes as attr
     feed = read_table(spark, tables_dir, "product_feed")
-    vocab = attr.attribute_vocabulary(feed)
-    pres = attr.with_presence(feed.select("product_id", "received_at", "details"), vocab, "p",
-                              dtype="double").drop("details")
+    return with_attribute_components(feed.select("product_id", "received_at", "details"), k, alpha).drop("details")
+
+
+def with_attribute_components(records: DataFrame, k: int, alpha: float = 1.0) -> DataFrame:
+    """Adds ``components``: sparse principal component scores of the records' attribute flags."""
+    vocab = attributes.attribute_vocabulary(records)
     if not vocab:
-        return pres.select("product_id", "received_at",
-                           F.array_repeat(F.lit(0.0).cast("float"), k).alias("components"))
-    xtx, sums, n = linalg.gram(pres, "p")
-    comps = linalg.sparse_pca_components(xtx, sums, n, k, alpha)
-    proj = linalg.ridge_projection(comps)
-    return pres.select("product_id", "received_at",
-                       linalg.project("p", proj, sums / max(n, 1), k).alias("components"))
+        return records.withColumn("components", F.array_repeat(F.lit(0.0).cast("float"), k))
+    flagged = attributes.with_presence_vector(records, vocab, "__present")
+    projection, mean = linalg.fit_sparse_pca(flagged, "__present", len(vocab), k, alpha)
+    return flagged.withColumn("components", linalg.project_sparse("__present", projection, k, mean)).drop("__present")
 
 
 def fit_embedding_svd(embeddings: DataFrame, k: int = 50) -> dict:
@@ -389,19 +388,10 @@ def feature_table_assembly(spark: SparkSession, tables_dir: str, k: int = 50) ->
     field; records of products without embeddings get missing (NaN) text inputs.
     """
     from shelfsort.functions.price import PriceScaler
-    from shelfsort.operators import attributes as attr
     feed = read_table(spark, tables_dir, "product_feed")
     scaler = PriceScaler.fit(feed)
-    vocab = attr.attribute_vocabulary(feed)
-    base = attr.with_presence(
-        feed.select("product_id", "received_at", "category", "details", scaler.column("price").alias("__price")),
-        vocab, "__p", dtype="double").drop("details")
-    if vocab:
-        xtx, sums, n = linalg.gram(base, "__p")
-        proj = linalg.ridge_projection(linalg.sparse_pca_components(xtx, sums, n, k))
-        details = linalg.project("__p", proj, sums / max(n, 1), k)
-    else:
-        details = F.array_repeat(F.lit(0.0).cast("float"), k)
+    records = feed.select("product_id", "received_at", "category", "details", scaler.column("price").alias("__price"))
+    base = with_attribute_components(records, k).withColumnRenamed("components", "__details").drop("details")
     reduced = embedding_svd(spark, tables_dir, k)
     nan_vec = F.array_repeat(F.lit(float("nan")).cast("float"), k)
 
@@ -411,7 +401,7 @@ def feature_table_assembly(spark: SparkSession, tables_dir: str, k: int = 50) ->
     # Three rows per product become one (grouped by product; at most three rows per key).
     text = reduced.where(F.col("components").isNotNull()).groupBy("product_id").agg(
         pick("title"), pick("features"), pick("description"))
-    joined = base.withColumn("__details", details).join(text, "product_id", "left")
+    joined = base.join(text, "product_id", "left")
 
     def padded(c):
         return F.coalesce(F.concat(F.col(c), F.array_repeat(F.lit(0.0).cast("float"), k - F.size(F.col(c)))),

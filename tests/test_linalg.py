@@ -1,5 +1,7 @@
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import functions as F
 
 from shelfsort.operators import linalg
 
@@ -34,9 +36,36 @@ def test_sparse_pca_gets_sparser_with_alpha():
     assert zeros[0] <= zeros[1] <= zeros[2]
 
 
-def test_project_udf(spark):
+def test_sparse_projection(spark):
     m = np.arange(6, dtype=float).reshape(3, 2)
-    df = spark.createDataFrame([([1.0, 2.0, 3.0],), (None,)], "v array<double>")
-    got = [r[0] for r in df.select(linalg.project("v", m, np.array([1.0, 1.0, 1.0]), 3)).collect()]
-    assert got[1] is None
-    assert got[0] == pytest.approx([0 * 0 + 1 * 2 + 2 * 4, 0 * 1 + 1 * 3 + 2 * 5, 0.0])
+    df = spark.createDataFrame([(Vectors.sparse(3, {0: 1.0, 2: 3.0}),), (Vectors.sparse(3, {}),)], ["v"])
+    got = [r[0] for r in df.select(linalg.project_sparse("v", m, 3, np.array([1.0, 1.0, 1.0]))).collect()]
+    assert got[0] == pytest.approx([-2.0 + 2 * 4, -3.0 + 2 * 5, 0.0])
+    assert got[1] == pytest.approx([-6.0, -9.0, 0.0])
+
+
+def _sparse_rows(spark, x):
+    rows = [(Vectors.sparse(x.shape[1], [(int(j), float(r[j])) for j in np.flatnonzero(r)]),) for r in x]
+    return spark.createDataFrame(rows, ["v"]).repartition(3)
+
+
+def test_power_iteration_finds_the_subspace_of_numpy(spark):
+    rng = np.random.default_rng(9)
+    groups = rng.integers(0, 5, 500)  # rows of a group share most of their flags
+    x = (rng.random((500, 40)) < np.where(np.arange(40) // 8 == groups[:, None], 0.8, 0.05)).astype(float)
+    x[0] = 0
+    basis, strengths, sums, n = linalg.leading_directions(_sparse_rows(spark, x), "v", 40, 4)
+    _, s, vt = np.linalg.svd(x - x.mean(0), full_matrices=False)
+    assert n == 500 and np.allclose(sums, x.sum(0))
+    assert strengths == pytest.approx(s[:4], rel=1e-4)
+    assert np.linalg.svd(vt[:4] @ basis)[1].min() > 0.999
+
+
+def test_sparse_pca_of_50000_attribute_names(spark):
+    names = 50_000
+    rows = spark.range(4000).select(F.array(F.pmod("id", F.lit(3)), 3 + F.pmod(F.xxhash64("id"), F.lit(names - 3))).alias("at"))
+    to_vector = F.udf(lambda at: Vectors.sparse(names, {int(i): 1.0 for i in at}), VectorUDT())
+    projection, mean = linalg.fit_sparse_pca(rows.select(to_vector("at").alias("v")), "v", names, 2)
+    assert projection.shape == (names, 2) and mean[:3].sum() == pytest.approx(1.0)
+    # what sets the rows apart is which of the first three names they have
+    assert np.abs(projection[:3]).max(0).min() > 0.5 and np.abs(projection[3:]).max() < 0.1
