@@ -26,7 +26,7 @@ from shelfsort.operators import linalg, task_fits
 from shelfsort.operators.importance import with_class_names
 from shelfsort.operators.shap import mean_attributions, shap_values
 from shelfsort.plans import splits
-from shelfsort.session import (checkpoint_dir, cut_lineage, path_exists, read_text, ship_package,
+from shelfsort.session import (checkpoint_dir, cut_lineage, path_exists, read_text, ship_package, spread,
                                work_path, write_text)
 from shelfsort.sources import labels as labelio
 from shelfsort.sources import runs as runlog
@@ -175,11 +175,13 @@ def trained_bundle(spark: SparkSession, tables_dir: str, store: str | None = Non
 
 def training_rows(spark: SparkSession, tables_dir: str) -> tuple[feat.FeatureModel, DataFrame]:
     """Transforms fitted on non-test products, and the model inputs of all, cached, with their split as role."""
-    data = split_population(spark, tables_dir).persist()
+    current = split_population(spark, tables_dir).persist()
+    current.count()
+    data = spread(current, "product_id")
     fm = feat.FeatureModel.fit(data.where(F.col("split") != "test"))
     x = fm.transform(data, ["product_id", "class_id", "split"]).withColumnRenamed("split", "role").persist()
     x.count()
-    data.unpersist()
+    current.unpersist()
     return fm, x
 
 
@@ -236,17 +238,13 @@ def early_stopped_fit(spark: SparkSession, tables_dir: str, store: str | None =
     """Validation error per boosting round until 50 rounds pass without improvement."""
     labels = read_table(spark, tables_dir, "category_labels")
     K = num_classes(labels)
-    data = split_population(spark, tables_dir).persist()
-    fm = feat.FeatureModel.fit(data.where(F.col("split") != "test"))
-    x = (fm.transform(data.where(F.col("split") != "test"), ["product_id", "class_id", "split"])
-         .withColumn("role", F.col("split")))
-    x = x.persist()
-    model, history = boosted(x, x.count(), EARLY_STOP_PARAMS, K, fm.names)
+    fm, x = training_rows(spark, tables_dir)
+    fitted = x.where(F.col("role") != "test")
+    model, history = boosted(fitted, fitted.count(), EARLY_STOP_PARAMS, K, fm.names)
     store = store or work_path(spark, "early_stopped_model")
     name, _ = new_run_name(spark, store)
     save_bundle(spark, f"{store}/{name[:-4]}", Bundle(fm, model, labels))
     x.unpersist()
-    data.unpersist()
     best = min(history, key=lambda h: (h[1], h[0]))[0] if history else None
     rows = [(r, float(e), r == best) for r, e in history]
     return spark.createDataFrame(rows, "round int, validation_error double, best boolean")
@@ -312,8 +310,8 @@ def holdout_importance(spark: SparkSession, tables_dir: str, store: str | None =
     bundle = trained_bundle(spark, tables_dir, store)
     held_out = read_table(spark, tables_dir, "product_feed").join(
         read_table(spark, tables_dir, "holdout_scores"), "product_id", "left_semi")
-    x = bundle.features.transform(catalog.latest_per_key(held_out), ["product_id"])
-    return with_class_names(mean_attributions(x, bundle.booster), read_table(spark, tables_dir, "category_labels"))
+    x = cut_lineage(bundle.features.transform(catalog.latest_per_key(held_out), ["product_id"]))
+    return with_class_names(mean_attributions(spread(x, "product_id"), bundle.booster), read_table(spark, tables_dir, "category_labels"))
 
 
 # --- feature jobs ----------------------------------------------------------------------------

@@ -58,6 +58,16 @@ def checkpoint_cached(df: DataFrame) -> DataFrame:
     return out
 
 
+def spread(stored: DataFrame, key: str) -> DataFrame:
+    """A persisted or stored table in at least as many partitions as there are cores.
+
+    Shuffles merge their partitions by size, which leaves small tables in one. That is too few for work that
+    takes long for each row. Large tables stay as they are.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores, key)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
