@@ -8,12 +8,14 @@ import duckdb
 import numpy as np
 import pytest
 
-from shelfsort.plans import evaluation, profiling, review, runs, splits, streams, upkeep
+from shelfsort.plans import evaluation, monitoring, profiling, review, runs, splits, streams, upkeep
 
 TABLES = ["product_feed", "scoring_feed", "category_labels", "holdout_scores", "text_embeddings",
           "attributions", "model_runs"]
 
 CASES = {
+    "product_history": (monitoring.product_history, monitoring.PRODUCT_HISTORY_SQL),
+    "feed_gap_report": (monitoring.feed_gap_report, monitoring.FEED_GAP_REPORT_SQL),
     "preview_records": (profiling.preview_records, profiling.PREVIEW_RECORDS_SQL),
     "normalize_attribute_names": (profiling.normalize_attribute_names, profiling.NORMALIZE_ATTRIBUTE_NAMES_SQL),
     "attribute_key_collisions": (profiling.attribute_key_collisions, profiling.ATTRIBUTE_KEY_COLLISIONS_SQL),
