@@ -97,6 +97,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a small text file that appears under its new name only once it is complete."""
+    jvm = spark._jvm
+    hidden, final = (jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}") for n in (f"_{name}.part", name))
+    write_text(spark, f"{folder}/_{name}.part", text)
+    if not final.getFileSystem(spark._jsc.hadoopConfiguration()).rename(hidden, final):
+        raise OSError(f"could not publish {folder}/{name}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from shelfsort.operators import catalog
 from shelfsort.session import path_exists, ship_package
-from shelfsort.sources.tables import FEED_COLUMNS, FEED_SCHEMA, SCORING_SCHEMA
+from shelfsort.sources import keyed_table
+from shelfsort.sources.tables import FEED_SCHEMA, SCORING_SCHEMA
 
 def stream_records(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
                    ) -> DataFrame:
@@ -41,38 +42,27 @@ def _run(writer, checkpoint: str):
     return q
 
 
-# --- upserted catalogue -------------------------------------------------------------------
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Idempotent per-batch write: a replayed batch overwrites its own folder only."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+# --- upserted catalogue -------------------------------------------------------------------
+
 def upsert_catalog_stream(spark: SparkSession, source: str, out_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the latest version per product from a stream of feed records.
 
-    Each micro-batch is reduced to its newest row per product and merged into the keyed
-    table as a batch-keyed change set (written idempotently, so a restart never double
-    applies a batch). Reading the table resolves each product to its newest version:
-    greatest received_at, then greatest listed_at; older, late or repeated rows change
-    nothing. Writes cost O(batch); the resolution is one partially aggregated reduce.
+    Each micro-batch is merged into a keyed table: a product's row gives way to one with a greater
+    received_at, then a greater listed_at; older, late or repeated rows change nothing. A restart
+    neither loses a batch nor applies it twice.
     """
     ship_package(spark)
-    changes = f"{out_dir}/changes"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(catalog.latest_per_key(batch).select(*FEED_COLUMNS), changes, batch_id)
-
+    products = f"{out_dir}/products"
     stream = stream_records(spark, source, FEED_SCHEMA, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(merge), f"{out_dir}/checkpoint")
-    return read_catalog(spark, out_dir)
-
-
-def read_catalog(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The keyed table: newest version per product over all merged batches."""
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    return catalog.latest_per_key(changes.select(*FEED_COLUMNS)).select(*FEED_COLUMNS)
+    merge = stream.writeStream.foreachBatch(lambda batch, batch_id: keyed_table.merge_batch(batch, products, batch_id))
+    _run(merge, f"{out_dir}/checkpoint")
+    return keyed_table.read_products(spark, products)
 
 
 # --- category arrivals --------------------------------------------------------------------

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfsort.operators import catalog
+from shelfsort.sources import keyed_table
 from shelfsort.streaming import feeds
 
 
@@ -33,6 +34,20 @@ def test_upsert_independent_of_batches_and_restart(spark, small_dir, scratch):
     assert again.count() == many.count()
 
 
+def test_merged_batches_cost_no_more_than_products(spark, small_dir, scratch):
+    feed = spark.read.parquet(f"{small_dir}/product_feed.parquet")
+    parts = [feed.where(F.pmod(F.xxhash64("title"), F.lit(9)) == i) for i in range(9)]
+    for i, part in enumerate([feed.limit(0), *parts, parts[3]]):
+        for _ in range(1 + (i == 4)):  # one batch is delivered twice
+            keyed_table.merge_batch(part, f"{scratch}/t", i)
+    found = keyed_table.read_products(spark, f"{scratch}/t")
+    assert _rows(found) == _rows(catalog.latest_per_key(feed).select(*found.columns))
+    runs = keyed_table._runs(spark, f"{scratch}/t")
+    assert all(a["rows"] >= 2 * b["rows"] for a, b in zip(runs, runs[1:]))
+    assert sum(run["rows"] for run in runs) < 2 * found.count()
+    assert keyed_table.read_products(spark, f"{scratch}/none").count() == 0
+
+
 @pytest.mark.parametrize("order", ["stored", "ascending", "descending"])
 def test_arrivals_drop_late_rows_and_repeats(spark, small_dir, scratch, order):
     src = f"{small_dir}/product_feed.parquet"
