@@ -1,8 +1,9 @@
 """Jobs that keep a published catalogue and its classifier in shape.
 
 ``publish_categorized_catalog`` gives every product a clean category. ``label_audit`` looks for
-stored categories that are wrong, ``retraining_backtest`` for how fast a model ages, and
-``scoring_drift`` for inputs that have moved away from what the transforms were fitted on.
+stored categories that are wrong, ``retraining_backtest`` for how fast a model ages,
+``learning_curve`` for whether more labels would help, and ``scoring_drift`` for inputs that have
+moved away from what the transforms were fitted on.
 """
 
 from __future__ import annotations
@@ -111,6 +112,33 @@ def retraining_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def learning_curve(spark: SparkSession, tables_dir: str, percents: tuple[int, ...] = (10, 25, 50, 100)) -> DataFrame:
+    """How well each category is recognised after training on so many percent of each category's products.
+
+    All models are judged on the same held-out fifth. Each draw contains the smaller ones.
+    """
+    labels = read_table(spark, tables_dir, "category_labels")
+    dealt = sampling.holdout_split(splits.population(spark, tables_dir), "category", "product_id", seed=modeling.SEED)
+    pool = sampling.rank_within_class(dealt.where("split = 'train'"), "category", "product_id", modeling.SEED, "curve")
+    sizes = pool.groupBy("category").agg(F.count("*").alias("size"))  # one row per class
+    places = pool.join(sizes, "category").select("product_id", F.expr("(__rank - 1) * 100 DIV size").alias("place"))
+    records = catalog.latest_per_key(read_table(spark, tables_dir, "product_feed")).drop("category")
+    data = cut_lineage(records.join(dealt.select("product_id", "class_id"), "product_id").join(places, "product_id", "left"))
+    names = labels.select("class_id", "class_name")
+    reports = []
+    for percent in percents:
+        drawn = data.where(F.col("place") < percent)
+        bundle = modeling.fit_bundle(spark, drawn, labels)
+        x = bundle.features.transform(data.where("place IS NULL"), ["class_id"])
+        judged = boost.predict(x, bundle.booster, keep=["class_id"]).groupBy("class_id").agg(
+            F.count("*").alias("test_products"), F.avg((F.col("y_pred") == F.col("class_id")).cast("double")).alias("recall"))
+        trained = drawn.groupBy("class_id").agg(F.count("*").alias("train_products"))
+        reports.append(trained.join(judged, "class_id", "full").join(names, "class_id").select(
+            F.lit(percent).alias("percent"), "class_id", "class_name", F.coalesce("train_products", F.lit(0)).alias("train_products"),
+            F.coalesce("test_products", F.lit(0)).alias("test_products"), "recall"))
+    return cut_lineage(reduce(DataFrame.unionByName, reports))
+
+
 def _words(text: Column) -> Column:
     """Lower-case words; one empty word if there are none."""
     words = F.filter(F.split(F.lower(text), f"[{WHITE_SPACE_CLASS}]+"), lambda w: w != "")

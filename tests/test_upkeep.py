@@ -53,3 +53,14 @@ def test_backtest_counts_each_arrival_for_each_earlier_model(spark, small_dir, s
     (row,) = upkeep.retraining_backtest(spark, scratch).collect()
     assert (str(row["trained_until"]), str(row["quarter"])) == ("2024-04-01", "2024-04-01")
     assert (row["train_products"], row["scored_products"]) == (counts[True], counts[False]) and 0 <= row["accuracy"] <= 1
+
+
+def test_learning_curve_draws_shares_of_each_class(spark, small_dir, few_rounds):
+    rows = upkeep.learning_curve(spark, small_dir, percents=(25, 100)).collect()
+    split = splits.stratified_holdout_split(spark, small_dir).groupBy("category", "split").count().collect()
+    sizes = {(r["category"], r["split"]): r["count"] for r in split}
+    assert {(r["percent"], r["class_name"]) for r in rows} == {(p, c) for p in (25, 100) for c, _ in sizes}
+    for r in rows:
+        assert r["train_products"] == -(-r["percent"] * sizes.get((r["class_name"], "train"), 0) // 100)
+        assert r["test_products"] == sizes.get((r["class_name"], "test"), 0)
+        assert (r["recall"] is None) == (r["test_products"] == 0) and 0 <= (r["recall"] or 0) <= 1
