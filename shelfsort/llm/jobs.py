@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfsort.llm import (
     byte_bpe, decontamination, language, line_dedup, nearest, packing, personal_data, phrases, quality, simhash,
-    token_counts, url_filter, whitening,
+    url_filter, whitening,
 )
 from shelfsort.session import work_path
 
@@ -95,15 +95,15 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from a store that holds all documents."""
+def counted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of each document with its source and language, stored for the store of totals to take in."""
     tokenizer = byte_bpe.Tokenizer(spark, RANKS)
     counted = _read(spark, tables_dir, "documents").select(
-        "source", "lang", F.lit(tokenizer.version).alias("tokenizer"), tokenizer.count(F.col("text")).alias("n_tokens")
+        "doc_id", "source", "lang", F.lit(tokenizer.version).alias("tokenizer"), tokenizer.count(F.col("text")).alias("n_tokens")
     )
-    store = work_path(spark, "token-counts")
-    token_counts.commit_batch(token_counts.inserts(counted), store, "all-documents")
-    return token_counts.totals(spark, store)
+    path = work_path(spark, "counted-documents")
+    counted.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ factor: with 1 the search is exact, with more it skips what is only just within
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from shelfsort.session import cut_lineage, ship_package
 SHARD_SIZE = 20_000
 SAMPLE_SIZE = 20_000
 RELAX = 1.0
+#: Queries that meet a shard in one task, on average. More of them meet it in several.
+QUERIES_TOGETHER = 50_000
 _LEAF = 128
 _QUERIES = 4_096
 
@@ -123,7 +126,8 @@ def _search_shard(shard: pd.DataFrame, asked: pd.DataFrame, k: int, relax: float
 
 
 def nearest(
-    candidates: DataFrame, queries: DataFrame, k: int = 5, relax: float = RELAX, shard_size: int = SHARD_SIZE
+    candidates: DataFrame, queries: DataFrame, k: int = 5, relax: float = RELAX, shard_size: int = SHARD_SIZE,
+    queries_together: int = QUERIES_TOGETHER,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's k nearest candidates.
 
@@ -170,9 +174,13 @@ def nearest(
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return pd.concat([*_search_shard(shard, block, k, relax)])
 
+    blocks = max(1, math.ceil(asked.count() / queries_together))
+    sharded = vectors.select("id", "vector", home("vector").alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+
     def searched(routed: DataFrame) -> DataFrame:
+        dealt = routed.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
         return (
-            vectors.withColumn("shard", home("vector")).groupBy("shard").cogroup(routed.groupBy("shard"))
+            sharded.groupBy("shard", "block").cogroup(dealt.groupBy("shard", "block"))
             .applyInPandas(search, "query_id long, vec_id long, score double")
         )
 

@@ -64,7 +64,8 @@ def test_line_dedup_of_odd_rows(spark):
     assert line_dedup.with_kept_lines(empty, line_dedup.dropped_lines(empty)).count() == 0
 
 
-def test_nearest_equals_brute_force(spark):
+@pytest.mark.parametrize("together", [4, 50_000])
+def test_nearest_equals_brute_force(spark, together):
     rng = np.random.default_rng(0)
     made = rng.normal(size=(300, 8))
     made[40:60] = made[3]
@@ -72,7 +73,7 @@ def test_nearest_equals_brute_force(spark):
     odd = [(900, None, 1), (901, [0.0] * 8, 1), (902, [float("nan")] * 8, 1), (903, [None] * 8, 1), (None, [1.0] * 8, 1)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, score int")
     found = defaultdict(list)
-    for r in nearest.nearest(table, table.where("vec_id % 20 = 0"), k=5, relax=1.0, shard_size=40).orderBy("query_id", "rank").collect():
+    for r in nearest.nearest(table, table.where("vec_id % 20 = 0"), k=5, relax=1.0, shard_size=40, queries_together=together).orderBy("query_id", "rank").collect():
         found[r["query_id"]].append((r["vec_id"], round(r["score"], 12)))
     unit = made / np.linalg.norm(made, axis=1)[:, None]
     for q in range(0, 300, 20):

@@ -62,7 +62,7 @@ def test_jobs_cover_every_row(spark, small_dir, table_dir):
     for job in (jobs.near_duplicates, jobs.encoded_documents, jobs.deduplicated_lines, jobs.personal_data_spans):
         assert job(spark, tables).count() == n, job.__name__
     assert jobs.page_verdicts(spark, tables).count() == count("pages")
-    assert sum(r["documents"] for r in jobs.token_totals(spark, tables).collect()) == n
+    assert jobs.counted_documents(spark, tables).count() == n
 
 
 def test_models_are_right_on_held_out_documents(spark, medium_dir):
