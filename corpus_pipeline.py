@@ -17,15 +17,16 @@ from shelfsort.session import work_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without letters.
+    """Give each document the language of its text; those in no known language are dropped.
 
-    Where ``lang`` is null, it becomes the predicted language. It stays null if there are no
-    labelled texts to learn from.
+    Where two languages fit equally well, the given ``lang`` decides. Null texts, texts without letters and texts that
+    neither tells the language of go. If there are no labelled texts to learn from, all texts with letters stay as they are.
     """
-    unlabelled = F.when(F.col("lang").isNull(), F.col("text"))
-    found = language.learn_languages(docs).predict(unlabelled)["lang_pred"]
-    lang = F.coalesce("lang", F.when(found != language.UNKNOWN, found))
-    return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", lang)
+    judged = "_".join(["judged", *docs.columns])  # a name that no column has
+    found = docs.where(F.col("text").rlike(r"\p{L}")).withColumn(judged, language.learn_languages(docs).predict(F.col("text")))
+    name, score = F.col(judged)["lang_pred"], F.col(judged)["score"]
+    lang = F.when(score > 0, name).otherwise(F.col("lang"))
+    return found.withColumn("lang", lang).where((name == language.UNKNOWN) | F.col("lang").isNotNull()).select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The corpus pipeline and the jobs over whole tables."""
 
 import os
+from itertools import product
 from zlib import crc32
 
 import pytest
@@ -38,6 +39,15 @@ def test_unlabelled_texts_stay_and_get_a_language_if_one_is_known(spark, scratch
     assert languages([*texts[2:4], (6, "...", "en")]) == {3: None}
 
 
+def test_language_is_that_of_the_text(spark, scratch):
+    # Invented words, so many that the few of a text with a wrong language don't count among them.
+    german = " ".join("".join(letters) for letters in product("bfgjklmpq", repeat=4))
+    texts = [(1, "the cat and the dog", "en"), (2, f"{german} {german}", "de"), (3, "the dog and the cat", "de"), (4, "\u732b", None)]
+    docs = spark.createDataFrame([(i, t, lang, "s", 1, 1) for i, t, lang in texts], COLUMNS)
+    found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()}
+    assert found == {1: "en", 2: "de", 3: "en"}
+
+
 def test_one_row_of_each_group_of_copies_stays(spark, scratch):
     a, b, c = (" ".join(f"{name}{j}" for j in range(60)) for name in "abc")
     rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (None, b), (4, c), (None, c), (3, c), (3, c)]
