@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsort.llm.links import components
+from shelfsort.llm.worker_memory import free_earlier
 from shelfsort.session import cut_lineage, ship_package
 
 SHINGLE_WORDS = 3
@@ -59,6 +60,7 @@ def fingerprint(spark: SparkSession, text: Column, shingle_words: int = SHINGLE_
 
     @F.pandas_udf("long")
     def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        free_earlier()
         for texts in batches:
             yield pd.Series([fingerprint_text(t, shingle_words) for t in texts], dtype="int64")
 

@@ -22,13 +22,23 @@ _kept: dict[Hashable, Any] = {}
 _earlier: dict[Hashable, Any] = {}
 
 
-def kept(key: Hashable, build: Callable[[], Any]) -> Any:
-    """What ``build`` returns, from this or the last stage's tasks in this worker if they have asked for it."""
+def _enter_stage() -> None:
     global _stage, _kept, _earlier
     context = TaskContext.get()
     stage = context.stageId() if context else None
     if stage != _stage:
         _stage, _earlier, _kept = stage, _kept, {}
+
+
+def free_earlier() -> None:
+    """Frees what earlier stages have left in this worker; for operators that remember nothing themselves."""
+    _enter_stage()
+    _earlier.clear()
+
+
+def kept(key: Hashable, build: Callable[[], Any]) -> Any:
+    """What ``build`` returns, from this or the last stage's tasks in this worker if they have asked for it."""
+    _enter_stage()
     if key not in _kept:
         if key not in _earlier:
             _earlier.clear()

@@ -39,3 +39,8 @@ def test_a_new_stage_frees_what_it_does_not_ask_for(monkeypatch):
     assert not worker_memory._earlier and [*worker_memory._kept] == ["c"]
     ask("a")
     assert built == ["a", "b", "c", "a"]
+    stage[0] = 4
+    worker_memory.free_earlier()
+    assert not worker_memory._earlier and not worker_memory._kept
+    ask("b"), worker_memory.free_earlier(), ask("b")
+    assert built == ["a", "b", "c", "a", "b"]
